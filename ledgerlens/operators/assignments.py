@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import rounded_quotient
+from ledgerlens.functions.sql import CLEAN_STAYS_CTE, rounded_quotient_sql
 from ledgerlens.operators.common import broadcast_if_small
 
 OPEN_YEAR = 9999
@@ -290,3 +291,125 @@ def region_lookup_check(stays: DataFrame, regions: DataFrame) -> DataFrame:
     shared = both.where(F.col("same_name") > 1).select(
         "region_id", F.lit("shared_name").alias("issue"), F.coalesce("stay_count", F.lit(0)).alias("stay_count"))
     return first.unionByName(shared).select("region_id", "issue", F.col("stay_count").cast("long"))
+
+
+# --- reference SQL (DuckDB, source tables as views) -------------------------
+
+UNIQUE_NODES_SQL = "WITH" + CLEAN_STAYS_CTE + """,
+per_region AS (SELECT region_id, count(DISTINCT node_id) AS nodes FROM stays GROUP BY region_id)
+SELECT CAST(sum(nodes) AS BIGINT) AS unique_nodes FROM per_region"""
+
+NODES_PER_REGION_SQL = "WITH" + CLEAN_STAYS_CTE + """
+SELECT r.region_name, count(DISTINCT s.node_id) AS node_count
+FROM stays s JOIN regions r ON s.region_id = r.region_id GROUP BY r.region_name"""
+
+CUSTOMERS_PER_REGION_SQL = "WITH" + CLEAN_STAYS_CTE + """
+SELECT r.region_name, count(DISTINCT s.customer_id) AS customer_count
+FROM stays s JOIN regions r ON s.region_id = r.region_id GROUP BY r.region_name
+ORDER BY customer_count DESC, region_name"""
+
+CLOSED_ASSIGNMENTS_SQL = "WITH" + CLEAN_STAYS_CTE + """
+SELECT customer_id, region_id, node_id, start_date, end_date FROM closed"""
+
+ASSIGNMENT_DURATIONS_SQL = "WITH" + CLEAN_STAYS_CTE + """
+SELECT customer_id, region_id, node_id, start_date, end_date, days FROM closed"""
+
+AVG_ASSIGNMENT_DAYS_SQL = "WITH" + CLEAN_STAYS_CTE + """
+SELECT """ + rounded_quotient_sql("sum(days)", "count(days)", 2, 20) + """ AS avg_days FROM closed"""
+
+AVG_END_YEAR_SQL = "WITH" + CLEAN_STAYS_CTE + """
+SELECT """ + rounded_quotient_sql("sum(year(end_date))", "count(*)", 4, 14) + """ AS avg_end_year FROM closed"""
+
+_IMPUTED = """,
+imputed AS (
+    SELECT *, CASE WHEN year(end_date) = 9999 THEN make_date(2020, month(end_date), day(end_date))
+                   WHEN year(end_date) = 2020 THEN end_date END AS imputed_end_date
+    FROM stays)"""
+
+IMPUTE_OPEN_END_DATES_SQL = "WITH" + CLEAN_STAYS_CTE + _IMPUTED + """
+SELECT customer_id, region_id, node_id, start_date, end_date, imputed_end_date FROM imputed"""
+
+AVG_ASSIGNMENT_DAYS_IMPUTED_SQL = "WITH" + CLEAN_STAYS_CTE + _IMPUTED + """
+SELECT """ + rounded_quotient_sql("sum(date_diff('day', start_date, imputed_end_date))",
+                                  "count(imputed_end_date)", 2, 20) + """ AS avg_days FROM imputed"""
+
+DURATION_PERCENT_RANK_SQL = "WITH" + CLEAN_STAYS_CTE + """
+SELECT region_id, days, percent_rank() OVER (PARTITION BY region_id ORDER BY days) AS pct_rank FROM closed"""
+
+
+def _tile_sql(tiles: int) -> str:
+    return "WITH" + CLEAN_STAYS_CTE + f""",
+tiled AS (SELECT region_id, days, ntile({tiles}) OVER (PARTITION BY region_id ORDER BY days) AS tile FROM closed)
+SELECT r.region_name, min(t.days) AS days
+FROM tiled t JOIN regions r ON t.region_id = r.region_id
+WHERE t.tile = {tiles} GROUP BY r.region_name"""
+
+
+DURATION_MEDIAN_BY_REGION_SQL = _tile_sql(2)
+DURATION_P80_BY_REGION_SQL = _tile_sql(5)
+DURATION_P95_BY_REGION_SQL = _tile_sql(20)
+
+REGION_DURATION_STATS_SQL = "WITH" + CLEAN_STAYS_CTE + """
+SELECT region_id, count(*) AS stay_count, min(days) AS min_days, max(days) AS max_days,
+       CAST(avg(days) AS DOUBLE) AS mean_days
+FROM closed GROUP BY region_id"""
+
+CURRENT_ASSIGNMENT_SQL = "WITH" + CLEAN_STAYS_CTE + """
+SELECT customer_id, region_id, node_id, start_date FROM stays WHERE year(end_date) = 9999
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY start_date DESC) = 1"""
+
+NODE_TRANSITION_COUNTS_SQL = "WITH" + CLEAN_STAYS_CTE + """,
+pairs AS (SELECT region_id, node_id AS from_node,
+                 lead(node_id) OVER (PARTITION BY customer_id ORDER BY start_date) AS to_node,
+                 lead(start_date) OVER (PARTITION BY customer_id ORDER BY start_date) AS next_start
+          FROM stays)
+SELECT region_id, from_node, to_node, count(*) AS moves FROM pairs WHERE next_start IS NOT NULL
+GROUP BY region_id, from_node, to_node"""
+
+CUSTOMER_TENURE_SQL = "WITH" + CLEAN_STAYS_CTE + """,
+pairs AS (SELECT *, lag(node_id) OVER w AS prev_node, lag(region_id) OVER w AS prev_region,
+                 lag(start_date) OVER w AS prev_start
+          FROM stays WINDOW w AS (PARTITION BY customer_id ORDER BY start_date))
+SELECT customer_id,
+       count(*) FILTER (WHERE end_date IS NOT NULL AND year(end_date) <> 9999) AS closed_stays,
+       CAST(sum(date_diff('day', start_date, end_date))
+            FILTER (WHERE end_date IS NOT NULL AND year(end_date) <> 9999) AS BIGINT) AS total_days,
+       count(*) FILTER (WHERE prev_start IS NOT NULL AND (node_id <> prev_node OR region_id <> prev_region))
+           AS node_changes
+FROM pairs GROUP BY customer_id"""
+
+ASSIGNMENT_HISTORY_CHECK_SQL = "WITH" + CLEAN_STAYS_CTE + """,
+pairs AS (SELECT customer_id, start_date, region_id, lag(end_date) OVER w AS prev_end,
+                 lag(region_id) OVER w AS prev_region, lag(start_date) OVER w AS prev_start
+          FROM stays WINDOW w AS (PARTITION BY customer_id ORDER BY start_date))
+SELECT customer_id, start_date, 'gap' AS issue FROM pairs
+WHERE prev_start IS NOT NULL AND prev_end IS NOT NULL AND year(prev_end) <> 9999 AND start_date > prev_end + 1
+UNION ALL
+SELECT customer_id, start_date, 'overlap' FROM pairs
+WHERE prev_start IS NOT NULL AND prev_end IS NOT NULL AND start_date <= prev_end
+UNION ALL
+SELECT customer_id, start_date, 'region_change' FROM pairs
+WHERE prev_start IS NOT NULL AND region_id <> prev_region"""
+
+NODE_OCCUPANCY_DAILY_SQL = "WITH" + CLEAN_STAYS_CTE + """,
+covered AS (
+    SELECT customer_id, region_id, node_id, CAST(d AS DATE) AS day
+    FROM stays,
+         generate_series(greatest(start_date, DATE '2020-01-01'),
+                         least(CASE WHEN year(end_date) = 9999 THEN DATE '2020-12-31' ELSE end_date END,
+                               DATE '2020-12-31'),
+                         INTERVAL 1 DAY) AS g(d)
+    WHERE end_date IS NOT NULL)
+SELECT region_id, node_id, day, count(DISTINCT customer_id) AS customers FROM covered
+GROUP BY region_id, node_id, day"""
+
+REGION_LOOKUP_CHECK_SQL = "WITH" + CLEAN_STAYS_CTE + """,
+used AS (SELECT region_id, count(*) AS stay_count FROM stays GROUP BY region_id),
+named AS (SELECT region_id, region_name, count(*) OVER (PARTITION BY region_name) AS same_name FROM regions)
+SELECT u.region_id, 'missing_region' AS issue, u.stay_count FROM used u
+WHERE u.region_id NOT IN (SELECT region_id FROM regions)
+UNION ALL
+SELECT n.region_id, 'unused_region', 0 FROM named n WHERE n.region_id NOT IN (SELECT region_id FROM used)
+UNION ALL
+SELECT n.region_id, 'shared_name', coalesce(u.stay_count, 0) FROM named n LEFT JOIN used u USING (region_id)
+WHERE n.same_name > 1"""

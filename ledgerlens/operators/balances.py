@@ -21,6 +21,7 @@ from ledgerlens.functions import (
     signed_amount,
     truncated_quotient,
 )
+from ledgerlens.functions.sql import CUSTOMER_MONTHS_CTE, LEDGER_ROWS_CTE, rounded_quotient_sql
 
 CUSTOMER_MONTH = ["customer_id", "year", "month"]
 _UNBOUNDED_TO_CURRENT = (Window.unboundedPreceding, Window.currentRow)
@@ -228,3 +229,41 @@ def customer_month_summary(ledger: DataFrame) -> DataFrame:
     months = customer_months(customer_days(ledger))
     return months.select(*CUSTOMER_MONTH, "txn_count", "deposit_count", "deposit_total",
                          "first_balance", "closing_balance", "min_balance", "max_balance")
+
+
+# --- reference SQL (DuckDB, source tables as views) -------------------------
+
+SIGNED_TRANSACTIONS_SQL = "WITH" + LEDGER_ROWS_CTE + """
+SELECT txn_id, customer_id, txn_date, txn_type, txn_amount, loaded_at, signed_amount FROM rows"""
+
+RUNNING_BALANCE_SQL = "WITH" + LEDGER_ROWS_CTE + """
+SELECT txn_id, customer_id, txn_date, txn_type, txn_amount, loaded_at, CAST(balance AS BIGINT) AS balance FROM rows"""
+
+TRANSACTION_GAPS_SQL = "WITH" + LEDGER_ROWS_CTE + """
+SELECT txn_id, customer_id, txn_date, txn_type, txn_amount, loaded_at, days_since_prev, days_to_next FROM rows"""
+
+MONTHLY_CLOSING_BALANCE_SQL = "WITH" + CUSTOMER_MONTHS_CTE + """
+SELECT customer_id, year, month, month_name, CAST(closing_balance AS BIGINT) AS closing_balance
+FROM cm ORDER BY customer_id, year, month"""
+
+MONTHLY_BALANCE_GROWTH_SQL = "WITH" + CUSTOMER_MONTHS_CTE + """
+SELECT customer_id, year, month, month_name, CAST(first_balance AS BIGINT) AS first_balance,
+       CAST(closing_balance AS BIGINT) AS closing_balance,
+       """ + rounded_quotient_sql("closing_balance - first_balance", "abs(first_balance)", 4, 30) + """ AS growth
+FROM cm"""
+
+BALANCE_GROWTH_SHARE_SQL = "WITH" + CUSTOMER_MONTHS_CTE + """,
+flagged AS (SELECT r.customer_id,
+                   (c.first_balance <> 0 AND (c.closing_balance - c.first_balance) * 100 > 5 * abs(c.first_balance)) AS grew
+            FROM rows r JOIN cm c USING (customer_id, year, month))
+SELECT """ + rounded_quotient_sql("100 * count(*) FILTER (WHERE grew)", "count(*)", 2, 10) + """ AS pct FROM flagged"""
+
+PREVIOUS_MONTH_BALANCE_SQL = "WITH" + CUSTOMER_MONTHS_CTE + """
+SELECT customer_id, year, month, month_name, CAST(prev_closing_balance AS BIGINT) AS prev_closing_balance FROM cm"""
+
+CUMULATIVE_BALANCE_STATS_SQL = "WITH" + CUSTOMER_MONTHS_CTE + """
+SELECT customer_id, year, month, month_name, CAST(min_to_date AS BIGINT) AS min_balance, avg_balance,
+       CAST(max_to_date AS BIGINT) AS max_balance FROM cm"""
+
+PREVIOUS_MONTH_AVG_BALANCE_SQL = "WITH" + CUSTOMER_MONTHS_CTE + """
+SELECT customer_id, year, month, month_name, prev_avg_balance FROM cm"""

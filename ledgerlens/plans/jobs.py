@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import activity, allocation, assignments, balances, interest
+from ledgerlens.operators import activity, allocation, assignments, balances, calendar, interest
 from ledgerlens.sources.ledger import read_ledger
 from ledgerlens.sources.stays import read_stays
 from ledgerlens.sources.tables import read_regions
@@ -219,3 +219,53 @@ def customer_month_interest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_interest(spark: SparkSession, source_dir: str) -> DataFrame:
     return interest.monthly_interest(read_ledger(spark, source_dir))
+
+
+def data_allocation_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    return allocation.data_allocation_options(read_ledger(spark, source_dir))
+
+
+# --- calendars ------------------------------------------------------------------
+
+def daily_balance_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.daily_balance_snapshot(read_ledger(spark, source_dir))
+
+
+def closing_balance_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.closing_balance_calendar(read_ledger(spark, source_dir))
+
+
+def growth_share_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.growth_share_per_customer(read_ledger(spark, source_dir))
+
+
+def trailing_30day_avg_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.trailing_30day_avg_balance(read_ledger(spark, source_dir))
+
+
+def overdraft_days_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.overdraft_days_per_month(read_ledger(spark, source_dir))
+
+
+def daily_interest_accrual(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.daily_interest_accrual(read_ledger(spark, source_dir))
+
+
+def compounded_interest_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.compounded_interest_balance(read_ledger(spark, source_dir))
+
+
+def negative_balance_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.negative_balance_episodes(read_ledger(spark, source_dir))
+
+
+def dormant_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.dormant_customers(read_ledger(spark, source_dir))
+
+
+def customer_lifetime_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.customer_lifetime_stats(read_ledger(spark, source_dir))
+
+
+def monthly_allocation_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.monthly_allocation_calendar(read_ledger(spark, source_dir))
