@@ -11,10 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import activity, allocation, assignments, balances, calendar, interest
-from ledgerlens.sources.ledger import read_ledger
-from ledgerlens.sources.stays import read_stays
-from ledgerlens.sources.tables import read_regions
+from ledgerlens.operators import (
+    activity,
+    allocation,
+    assignments,
+    balances,
+    calendar,
+    interest,
+    monthly,
+    quality,
+    regional,
+)
+from ledgerlens.sources.ledger import quarantined_rows, read_ledger
+from ledgerlens.sources.stays import quarantined_stays, read_stays
+from ledgerlens.sources.tables import read_customer_nodes, read_customer_transactions, read_regions
 
 
 # --- node assignments -------------------------------------------------------
@@ -269,3 +279,67 @@ def customer_lifetime_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_allocation_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return calendar.monthly_allocation_calendar(read_ledger(spark, source_dir))
+
+
+# --- monthly distributions, rankings and trends -------------------------------------
+
+def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly.approx_monthly_customers(read_ledger(spark, source_dir))
+
+
+def approx_closing_balance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly.approx_closing_balance_quantiles(read_ledger(spark, source_dir))
+
+
+def closing_balance_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly.closing_balance_percentiles(read_ledger(spark, source_dir))
+
+
+def top_depositors_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly.top_depositors_per_month(read_ledger(spark, source_dir))
+
+
+def activity_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly.activity_cohort_retention(read_ledger(spark, source_dir))
+
+
+def month_over_month_deposits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly.month_over_month_deposits(read_ledger(spark, source_dir))
+
+
+# --- data quality -------------------------------------------------------------------
+
+def duplicate_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_delivery_report(read_customer_transactions(spark, source_dir))
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_arrival_report(read_ledger(spark, source_dir))
+
+
+def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.amount_outliers(read_ledger(spark, source_dir))
+
+
+def heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.heavy_customers(read_ledger(spark, source_dir))
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quarantine_summary(quarantined_rows(read_customer_transactions(spark, source_dir)),
+                                      quarantined_stays(read_customer_nodes(spark, source_dir)))
+
+
+# --- regional attribution -------------------------------------------------------------
+
+def txn_region_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return regional.txn_region_attribution(read_ledger(spark, source_dir), read_stays(spark, source_dir))
+
+
+def regional_closing_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    return regional.regional_closing_balances(read_ledger(spark, source_dir), read_stays(spark, source_dir))
+
+
+def regional_monthly_interest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return regional.regional_monthly_interest(read_ledger(spark, source_dir), read_stays(spark, source_dir),
+                                              read_regions(spark, source_dir))

@@ -8,9 +8,20 @@ from __future__ import annotations
 
 from types import ModuleType
 
-from ledgerlens.operators import activity, allocation, assignments, balances, calendar, interest
+from ledgerlens.operators import (
+    activity,
+    allocation,
+    assignments,
+    balances,
+    calendar,
+    interest,
+    monthly,
+    quality,
+    regional,
+)
 
-MODULES: tuple[ModuleType, ...] = (activity, allocation, assignments, balances, calendar, interest)
+MODULES: tuple[ModuleType, ...] = (activity, allocation, assignments, balances, calendar, interest, monthly,
+                                   quality, regional)
 
 
 def reference_sql() -> dict[str, str]:
