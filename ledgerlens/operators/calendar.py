@@ -156,10 +156,11 @@ def compounded_interest_balance(ledger: DataFrame, annual_rate: float = ANNUAL_R
     """
     r = annual_rate / 365.0
     days = customer_days(ledger)
+    # The ledger-wide last day enters as a column: subqueries may not sit inside a lambda.
     per_customer = days.groupBy("customer_id").agg(
         F.array_sort(F.collect_list(F.struct("txn_date", F.col("net").cast("double").alias("net"))))
-        .alias("days"))
-    last_date = ledger_last_date(ledger)
+        .alias("days")).withColumn("last_date", ledger_last_date(ledger))
+    last_date = F.col("last_date")
     growth = F.lit(1.0 + r)
 
     def step(acc: Column, day: Column) -> Column:
