@@ -267,3 +267,12 @@ SELECT customer_id, year, month, month_name, CAST(min_to_date AS BIGINT) AS min_
 
 PREVIOUS_MONTH_AVG_BALANCE_SQL = "WITH" + CUSTOMER_MONTHS_CTE + """
 SELECT customer_id, year, month, month_name, prev_avg_balance FROM cm"""
+
+CUSTOMER_MONTH_SUMMARY_SQL = "WITH" + LEDGER_ROWS_CTE + """
+SELECT customer_id, year, month, count(*) AS txn_count,
+       count(*) FILTER (WHERE txn_type = 'deposit') AS deposit_count,
+       CAST(coalesce(sum(txn_amount) FILTER (WHERE txn_type = 'deposit'), 0) AS BIGINT) AS deposit_total,
+       CAST(arg_min(balance, txn_date) AS BIGINT) AS first_balance,
+       CAST(arg_max(balance, txn_date) AS BIGINT) AS closing_balance,
+       CAST(min(balance) AS BIGINT) AS min_balance, CAST(max(balance) AS BIGINT) AS max_balance
+FROM rows GROUP BY customer_id, year, month"""

@@ -1,6 +1,6 @@
 """Index of the reference SQL stated beside the operators.
 
-Each operator module may define top-level ``<JOB NAME>_SQL`` constants: DuckDB
+Each operator and source module may define top-level ``<JOB NAME>_SQL`` constants: DuckDB
 SQL over the source tables that states what the job of that name returns.
 """
 
@@ -18,10 +18,12 @@ from ledgerlens.operators import (
     monthly,
     quality,
     regional,
+    reports,
 )
+from ledgerlens.sources import incremental, ledger, stays
 
 MODULES: tuple[ModuleType, ...] = (activity, allocation, assignments, balances, calendar, interest, monthly,
-                                   quality, regional)
+                                   quality, regional, reports, ledger, stays, incremental)
 
 
 def reference_sql() -> dict[str, str]:

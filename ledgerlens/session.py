@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import SparkSession
 
 # Settings every ledgerlens job relies on: UTC calendar days, AQE for runtime
@@ -58,3 +61,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     target = spark.conf.get("spark.checkpoint.dir", None) or fallback
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir()
+
+
+def dataset_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
+    """A path below :func:`shared_dir` for outputs derived from one data folder.
+
+    The folder's name plus a short digest of its full path keeps outputs of
+    different data folders apart while staying readable.
+    """
+    name = os.path.basename(source_dir.rstrip("/")) or "data"
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:8]
+    return output_path(spark, f"{name}-{digest}", *parts)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.sql import CLEAN_LEDGER_CTE
 from ledgerlens.sources.schemas import LEDGER_COLUMNS
 from ledgerlens.sources.tables import read_customer_transactions
 
@@ -76,3 +77,9 @@ def load_customer_transactions(spark: SparkSession, source_dir: str, ledger_path
     raw = read_customer_transactions(spark, source_dir)
     write_clean_ledger(raw, ledger_path, quarantine_path)
     return spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS)
+
+
+# --- reference SQL (DuckDB, source tables as views) -------------------------
+
+LOAD_CUSTOMER_TRANSACTIONS_SQL = "WITH" + CLEAN_LEDGER_CTE + """
+SELECT txn_id, customer_id, txn_date, txn_type, txn_amount, loaded_at FROM ledger"""

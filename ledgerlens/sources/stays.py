@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.sql import CLEAN_STAYS_CTE
 from ledgerlens.sources.schemas import STAY_COLUMNS
 from ledgerlens.sources.tables import read_customer_nodes
 
@@ -47,3 +48,9 @@ def load_customer_nodes(spark: SparkSession, source_dir: str, stays_path: str,
     clean_stays(raw).write.mode("overwrite").parquet(stays_path)
     quarantined_stays(raw).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(stays_path).select(*STAY_COLUMNS)
+
+
+# --- reference SQL (DuckDB, source tables as views) -------------------------
+
+LOAD_CUSTOMER_NODES_SQL = "WITH" + CLEAN_STAYS_CTE + """
+SELECT customer_id, region_id, node_id, start_date, end_date FROM stays"""

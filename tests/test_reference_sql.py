@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import jobs
+from ledgerlens.plans import jobs, loads
 from ledgerlens.plans.reference import reference_sql
 from tests.compare import assert_same
 
@@ -13,4 +13,5 @@ CASES = sorted(reference_sql().items())
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, small_dir, name, sql):
-    assert_same(getattr(jobs, name)(spark, small_dir), small_dir, sql)
+    job = getattr(jobs, name, None) or getattr(loads, name)
+    assert_same(job(spark, small_dir), small_dir, sql)
