@@ -32,17 +32,18 @@ def signed_transactions(ledger: DataFrame, debit_types: tuple[str, ...] = DEBIT_
     return ledger.withColumn("signed_amount", signed_amount(debit_types=debit_types))
 
 
-def customer_days(ledger: DataFrame, debit_types: tuple[str, ...] = DEBIT_TYPES) -> DataFrame:
-    """One row per customer and active day with the end-of-day balance.
+def daily_aggregates(ledger: DataFrame, debit_types: tuple[str, ...] = DEBIT_TYPES) -> DataFrame:
+    """One row per customer and active day with the day's mergeable totals.
 
+    Every column is a sum, count, min or max, so the same aggregation also
+    runs as a streaming aggregation whose state is one row per customer-day.
     Columns: ``customer_id, txn_date, n, net, credit_total, debit_total,
-    deposit_count, deposit_total, first_txn_id, last_txn_id, balance,
-    prev_date, next_date``.
+    deposit_count, deposit_total, first_txn_id, last_txn_id``.
     """
     signed = signed_amount(debit_types=debit_types)
     is_debit = F.col("txn_type").isin(*debit_types)
     is_deposit = F.col("txn_type") == "deposit"
-    daily = ledger.groupBy("customer_id", "txn_date").agg(
+    return ledger.groupBy("customer_id", "txn_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(signed).alias("net"),
         F.sum(F.when(~is_debit, F.col("txn_amount")).otherwise(0)).alias("credit_total"),
@@ -52,6 +53,10 @@ def customer_days(ledger: DataFrame, debit_types: tuple[str, ...] = DEBIT_TYPES)
         F.min("txn_id").alias("first_txn_id"),
         F.max("txn_id").alias("last_txn_id"),
     )
+
+
+def with_day_balances(daily: DataFrame) -> DataFrame:
+    """Customer-day totals plus the end-of-day ``balance`` and the neighbouring active days."""
     # (customer_id, txn_date) is unique here, so a ROWS frame equals the
     # RANGE frame of an end-of-day balance and runs as a streaming sum.
     by_date = Window.partitionBy("customer_id").orderBy("txn_date")
@@ -63,6 +68,16 @@ def customer_days(ledger: DataFrame, debit_types: tuple[str, ...] = DEBIT_TYPES)
     )
 
 
+def customer_days(ledger: DataFrame, debit_types: tuple[str, ...] = DEBIT_TYPES) -> DataFrame:
+    """One row per customer and active day with the end-of-day balance.
+
+    Columns: ``customer_id, txn_date, n, net, credit_total, debit_total,
+    deposit_count, deposit_total, first_txn_id, last_txn_id, balance,
+    prev_date, next_date``.
+    """
+    return with_day_balances(daily_aggregates(ledger, debit_types))
+
+
 def running_balance(ledger: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Every ledger row plus the customer's end-of-day ``balance`` on its date."""
     days = customer_days(ledger) if days is None else days
@@ -226,7 +241,12 @@ def previous_month_avg_balance(ledger: DataFrame) -> DataFrame:
 
 def customer_month_summary(ledger: DataFrame) -> DataFrame:
     """The shared base of the monthly reports: counts, deposits and balances per customer-month."""
-    months = customer_months(customer_days(ledger))
+    return summary_from_days(customer_days(ledger))
+
+
+def summary_from_days(days: DataFrame) -> DataFrame:
+    """The customer-month summary from customer-days with their balances."""
+    months = customer_months(days)
     return months.select(*CUSTOMER_MONTH, "txn_count", "deposit_count", "deposit_total",
                          "first_balance", "closing_balance", "min_balance", "max_balance")
 
