@@ -3,6 +3,7 @@
 from ledgerlens.functions.columns import (
     DEBIT_TYPES,
     calendar_month_columns,
+    grew_more_than,
     month_columns,
     month_index,
     month_name_of,
@@ -14,6 +15,7 @@ from ledgerlens.functions.columns import (
 __all__ = [
     "DEBIT_TYPES",
     "calendar_month_columns",
+    "grew_more_than",
     "month_columns",
     "month_index",
     "month_name_of",

@@ -6,6 +6,8 @@ whole-stage code generation; nothing runs in Python per row.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,3 +74,16 @@ def truncated_quotient(num: str | Column, den: str | Column) -> Column:
     n, d = _dec(_col(num)), _dec(_col(den))
     whole = (n - n % d) / d  # exactly divisible, so the decimal quotient is exact
     return F.when(d != 0, whole.cast("long"))
+
+
+def grew_more_than(new: str | Column, old: str | Column, threshold: str) -> Column:
+    """``new - old > threshold * |old|``, decided exactly in whole numbers.
+
+    The threshold is a decimal string; as the fraction ``p / q`` the test is
+    ``(new - old) * q > p * |old|``, with both sides as 38-digit integers, so
+    no decimal scale is ever rounded away.
+    """
+    ratio = Fraction(threshold)
+    diff = (_col(new) - _col(old)).cast("decimal(38,0)")
+    base = F.abs(_col(old)).cast("decimal(38,0)")
+    return diff * F.lit(ratio.denominator).cast("decimal(38,0)") > base * F.lit(ratio.numerator).cast("decimal(38,0)")

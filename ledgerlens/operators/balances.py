@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import (
     DEBIT_TYPES,
     calendar_month_columns,
+    grew_more_than,
     rounded_quotient,
     signed_amount,
     truncated_quotient,
@@ -202,14 +203,11 @@ def balance_growth_share(ledger: DataFrame, threshold: str = "0.05") -> DataFram
     """Percent of ledger rows whose customer-month grew by more than ``threshold``.
 
     A month qualifies when its first balance is non-zero and
-    ``closing - first > threshold * |first|``, compared exactly in decimals.
+    ``closing - first > threshold * |first|``, compared exactly in whole numbers.
     Each ledger row weighs once, so the month's row count is the weight.
     """
     months = customer_months(customer_days(ledger))
-    t = F.lit(threshold).cast(_rate_type(threshold))
-    grew = (F.col("first_balance") != 0) & (
-        (F.col("closing_balance") - F.col("first_balance")).cast("decimal(38,0)")
-        > t * F.abs("first_balance").cast("decimal(38,0)"))
+    grew = (F.col("first_balance") != 0) & grew_more_than("closing_balance", "first_balance", threshold)
     totals = months.agg(
         F.sum(F.when(grew, F.col("txn_count")).otherwise(0)).alias("qualifying_rows"),
         F.sum("txn_count").alias("all_rows"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import calendar_month_columns, month_index, rounded_quotient
+from ledgerlens.functions import calendar_month_columns, grew_more_than, month_index, rounded_quotient
 from ledgerlens.functions.sql import DAILY_BALANCES_CTE, LEDGER_ROWS_CTE, rounded_quotient_sql
 from ledgerlens.operators.balances import customer_days, customer_months
 
@@ -85,8 +85,7 @@ def growth_share_per_customer(ledger: DataFrame, threshold: str = "0.05") -> Dat
     prev = F.lag("closing_balance").over(by_month)
     with_prev = cal.select("year", "month", "month_name", "closing_balance", prev.alias("prev"))
     eligible = with_prev.where(F.col("prev").isNotNull() & (F.col("prev") != 0))
-    t = F.lit(threshold).cast("decimal(10,6)")
-    grew = (F.col("closing_balance") - F.col("prev")).cast("decimal(38,0)") > t * F.abs("prev").cast("decimal(38,0)")
+    grew = grew_more_than("closing_balance", "prev", threshold)
     agg = eligible.groupBy("year", "month", "month_name").agg(
         F.count(F.lit(1)).alias("eligible"), F.count_if(grew).alias("grew"))
     return agg.select("year", "month", "month_name", "eligible", "grew",
