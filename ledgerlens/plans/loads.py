@@ -54,7 +54,7 @@ def load_customer_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_ledger_load(spark: SparkSession, source_dir: str, cutoffs: list[int] | None = None,
-                            cutoffs_per_job: int = 400) -> DataFrame:
+                            cutoffs_per_job: int = 1000) -> DataFrame:
     """Load the ledger batch by batch of arrival, resuming after the last committed cutoff.
 
     ``cutoffs`` are microseconds since the epoch (UTC); by default every
