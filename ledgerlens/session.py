@@ -8,12 +8,17 @@ import os
 from pyspark.sql import SparkSession
 
 # Settings every ledgerlens job relies on: UTC calendar days, AQE for runtime
-# re-planning (coalescing, skew splits, broadcast conversion of small shuffles).
+# re-planning (coalescing, skew splits, broadcast conversion of small shuffles),
+# and streaming state kept in RocksDB on local disk rather than on the JVM heap,
+# since per-customer state has no expiry.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
