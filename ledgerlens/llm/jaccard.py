@@ -10,6 +10,10 @@ both follow.  The order here puts rare shingles first:
   classes form one key.  ``m`` is large enough for more classes to be filled than the sets can
   differ in elements, so linked sets have at least one combination in common.
 
+Candidates are then sifted by tests that never reject a link: how many index keys they share,
+and how many bits differ between their parity sketches, which is at most the number of elements
+in which the sets differ.  What passes is verified on the full sets.
+
 Equal sets are joined once and for all by their fingerprint.  Where many sets meet under one
 key, each is first compared with one central set only; what this leaves in different
 components is then compared in full.  So a group of near copies costs about as many
@@ -23,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +41,9 @@ TOKENS_COUNTED_AT_ONCE = 4_000_000
 _SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
                    ("shingle", pa.int64()), ("copies", pa.int64())])
 _INDEX = pa.schema([("key", pa.int64()), ("set_id", pa.int64()), ("size", pa.int64()), ("rare", pa.int64())])
-_PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("key", pa.int64()), ("size", pa.int64()),
-                    ("rare", pa.int64())])
+_MEETINGS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shared", pa.int64()), ("needed", pa.int64()),
+                       ("key", pa.int64())])
+_SETS_FILTER_BITS = 1 << 23
 
 
 def _ddl(schema: pa.Schema) -> str:
@@ -49,15 +55,15 @@ def _batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    """A row for each different pair, the smaller set first."""
+def _pairs(a: np.ndarray, b: np.ndarray, needed: np.ndarray) -> pa.RecordBatch:
+    """A row for each different pair, the smaller set first, with the number of keys it shares here."""
     a, b = np.minimum(a, b), np.maximum(a, b)
-    order = np.lexsort((b, a))
-    a, b = a[order], b[order]
+    order = np.lexsort((needed, b, a))
+    a, b, needed = a[order], b[order], needed[order]
     new = np.ones(len(a), dtype=bool)
     new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-    none = pa.nulls(int(new.sum()), pa.int64())
-    return _batch(_PAIRS, a[new], b[new], none, none, none)
+    shared = np.diff(np.r_[np.flatnonzero(new), len(a)])
+    return _batch(_MEETINGS, a[new], b[new], shared, needed[new], pa.nulls(len(shared), pa.int64()))
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +92,8 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield shared(tokens)
 
 
-def _prefix(size: int) -> int:
+def _prefix(size):
+    """How many of a set's first shingles are sure to hold one that a linked set has there, too."""
     return size - (PERCENT * size + 99) // 100 + 1
 
 
@@ -130,7 +137,7 @@ def _index_keys(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, i
     return np.concatenate([rare, _combinations(tokens[is_frequent(tokens)], len(tokens))]), len(rare)
 
 
-def _index(frequent) -> callable:
+def _index(frequent: Broadcast) -> callable:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, seen = frequent.value, set()
         for batch in batches:
@@ -179,6 +186,20 @@ def _alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return 100 * np.minimum(x, y) >= PERCENT * np.maximum(x, y)
 
 
+def _shared_keys_needed(size_a: np.ndarray, rare_a: np.ndarray, size_b: np.ndarray, rare_b: np.ndarray) -> np.ndarray:
+    """Fewest index keys that linked sets of these sizes share.
+
+    Of two prefixes of rare shingles, one ends first; what it holds, the other set can only have
+    in its own prefix.  So it shares all but the few shingles in which linked sets may differ.
+    """
+    common = -(-PERCENT * (size_a + size_b) // (100 + PERCENT))
+    never = np.iinfo(np.int64).max
+    need_a = np.where(rare_a >= _prefix(size_a), _prefix(size_a) - (size_a - common), never)
+    need_b = np.where(rare_b >= _prefix(size_b), _prefix(size_b) - (size_b - common), never)
+    need = np.minimum(need_a, need_b)
+    return np.where(need == never, 1, np.maximum(need, 1))
+
+
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of sets to compare; a crowded key gives pairs with a central set, and its members."""
     for rows in _runs(batches):
@@ -188,7 +209,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = np.diff(np.r_[starts, len(key)])
         crowded = np.repeat(each > CROWD, each)
         few = np.flatnonzero(np.repeat((each > 1) & (each <= CROWD), each))
-        a, b = [], []
+        a, b, needed = [], [], []
         for step in range(1, CROWD):
             at = few[:-step]
             at = at[(few[step:] - at == step) & (key[few[step:]] == key[at])]
@@ -197,6 +218,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = at[_alike(size[at], size[at + step])]
             a.append(sets[at])
             b.append(sets[at + step])
+            needed.append(_shared_keys_needed(size[at], rare[at], size[at + step], rare[at + step]))
         for start, n in zip(starts[each > CROWD].tolist(), each[each > CROWD].tolist()):
             own = slice(start, start + n)
             order = np.argsort(size[own], kind="stable")
@@ -208,57 +230,113 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 others = np.flatnonzero(_alike(s, s[centre]) & (ids != ids[centre]))
                 a.append(np.full(len(others), ids[centre]))
                 b.append(ids[others])
+                needed.append(np.zeros(len(others), dtype=np.int64))
                 at = end
         if a:
-            yield _pairs(np.concatenate(a), np.concatenate(b))
+            yield _pairs(np.concatenate(a), np.concatenate(b), np.concatenate(needed))
         if crowded.any():
             members = np.flatnonzero(crowded)
-            yield _batch(_PAIRS, sets[members], pa.nulls(len(members), pa.int64()), key[members], size[members], rare[members])
+            none = pa.nulls(len(members), pa.int64())
+            yield _batch(_MEETINGS, sets[members], none, none, none, key[members])
+
+
+def _sketch(tokens: np.ndarray) -> bytes:
+    """A bit for each class of shingle hashes, set if the set has an odd number of them."""
+    width = min(1 << max(6, len(tokens).bit_length()), 1 << 15)
+    return np.packbits(np.bincount((tokens % np.uint64(width)).astype(np.int64), minlength=width) & 1).tobytes()
+
+
+def _may_link(size: int, sketch: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Whether sets with these equally wide sketches differ in few enough bits."""
+    bits = np.bitwise_count(sketches ^ sketch).sum(axis=1, dtype=np.int64)
+    return bits <= sizes + size - 2 * -(-PERCENT * (sizes + size) // (100 + PERCENT))
+
+
+def _folded(sketch: bytes, width: int) -> np.ndarray:
+    """A sketch made as narrow as another: classes that fall together add their parities."""
+    bits = np.frombuffer(sketch, dtype=np.uint8)
+    return np.bitwise_xor.reduce(bits.reshape(-1, width), axis=0)
 
 
 def _left_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs under crowded keys whose sets are still in different components."""
+    """Pairs under crowded keys that may link and are still in different components."""
     for rows in _runs(batches):
         rows = _distinct(rows)
         starts = np.flatnonzero(np.r_[True, rows["key"][1:] != rows["key"][:-1]])
         for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(rows["key"])]):
-            part, size, ids = (rows[n][start:stop] for n in ("component", "size", "set_id"))
+            part, size, ids, sketches = (rows[n][start:stop] for n in ("component", "size", "set_id", "sketch"))
             _, of, sizes = np.unique(part, return_inverse=True, return_counts=True)
+            if len(sizes) == 1:
+                continue
+            width = min(map(len, sketches))
+            narrow = np.stack([_folded(x, width) for x in sketches])
             largest = of == np.argmax(sizes)
             for one in np.flatnonzero(~largest):
                 others = np.flatnonzero((largest | (of > of[one])) & _alike(size, size[one]))
+                others = others[_may_link(size[one], narrow[one], size[others], narrow[others])]
                 if len(others):
-                    yield _pairs(np.full(len(others), ids[one]), ids[others])
+                    yield _pairs(np.full(len(others), ids[one]), ids[others], np.zeros(len(others), dtype=np.int64))
+
 
+def _filter_of(sets: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the bits of all set_ids set: others rarely find theirs set."""
+    bit = F.pmod("set_id", F.lit(_SETS_FILTER_BITS))
+    words = sets.groupBy(F.shiftright(bit, 5).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(set_id, {_SETS_FILTER_BITS}) & 31 AS INT))")).alias("bits"))
+    filled = np.zeros(_SETS_FILTER_BITS >> 5, dtype=np.int64)
+    found = words.toArrow()
+    filled[found.column(0).to_numpy()] = found.column(1).to_numpy()
+    return filled.astype(np.uint32)
 
-def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _token_sets(chosen: Broadcast) -> callable:
+    def token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, seen = chosen.value, set()
+        for batch in batches:
+            ids, sets = [], []
+            for tokens in shingle_sets(batch.column(0)):
+                if len(tokens):
+                    own = set_id(tokens)
+                    bit = own % _SETS_FILTER_BITS
+                    if int(wanted[bit >> 5]) >> (bit & 31) & 1 and own not in seen:
+                        seen.add(own)
+                        ids.append(own)
+                        sets.append(tokens)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
+                 pa.array([_sketch(x) for x in sets], pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())],
+                names=["set_id", "size", "sketch", "tokens"])
+    return token_sets
+
+
+def _sifted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = list(shingle_sets(batch.column(0)))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-            names=["set_id", "tokens"])
+        keep = []
+        for x, y, size_x, size_y in zip(batch["sketch_a"], batch["sketch_b"], batch["size_a"], batch["size_b"]):
+            width = min(len(x), len(y))
+            keep.append(_may_link(size_x, _folded(x, width), np.array([size_y]), _folded(y, width)[None])[0])
+        yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
 
 
 def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keep = []
         for x, y in zip(batch["tokens_a"], batch["tokens_b"]):
-            x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-            both = np.sort(np.concatenate([x, y]))
+            both = np.sort(np.concatenate([np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)]))
             common = int((both[1:] == both[:-1]).sum())
             keep.append(100 * common >= PERCENT * (len(both) - common))
         yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
 
 
-def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
     """Those of ``pairs`` whose sets really are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = sets.join(needed, "set_id", "left_semi").select("doc_id")
-    tokens = checkpointed(docs.join(chosen, "doc_id", "left_semi").select("text")
-                          .mapInArrow(_token_sets, "set_id long, tokens binary"))
-    return (pairs.join(tokens.select(F.col("set_id").alias("a"), F.col("tokens").alias("tokens_a")), "a")
-            .join(tokens.select(F.col("set_id").alias("b"), F.col("tokens").alias("tokens_b")), "b")
-            .mapInPandas(_verified, "a long, b long"))
+    def with_both(rows: DataFrame, *columns: str) -> DataFrame:
+        for side in "ab":
+            rows = rows.join(tokens.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+        return rows
+
+    likely = with_both(pairs, "size", "sketch").mapInPandas(_sifted, "a long, b long")
+    return with_both(likely, "tokens").mapInPandas(_verified, "a long, b long")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -283,20 +361,28 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     index = docs.where("doc_id IS NOT NULL").select("text").mapInArrow(_index(frequent), _ddl(_INDEX))
     parts = shuffle_partitions(spark)
     meetings = checkpointed(index.repartition(parts, "key").sortWithinPartitions("key")
-                            .mapInArrow(_meetings, _ddl(_PAIRS)))
-    pairs = checkpointed(meetings.where("b IS NOT NULL").select("a", "b").distinct())
-    links = checkpointed(_links(pairs, docs, sets))
+                            .mapInArrow(_meetings, _ddl(_MEETINGS)))
+    pairs = checkpointed(meetings.where("b IS NOT NULL").groupBy("a", "b")
+                         .agg(F.sum("shared").alias("shared"), F.min("needed").alias("needed"))
+                         .where("shared >= needed").select("a", "b"))
+    crowds = meetings.where("b IS NULL").select(F.col("a").alias("set_id"), "key")
+    needed = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(crowds.select("set_id")).distinct())
+    chosen = spark.sparkContext.broadcast(_filter_of(needed))
+    tokens = checkpointed(docs.where("doc_id IS NOT NULL").select("text")
+                          .mapInArrow(_token_sets(chosen), "set_id long, size long, sketch binary, tokens binary")
+                          .join(needed, "set_id", "left_semi").dropDuplicates(["set_id"]))
+    links = checkpointed(_links(pairs, tokens))
     components = connected_components(links)
 
-    crowds = meetings.where("b IS NULL").select(F.col("a").alias("set_id"), "key", "size")
     if not crowds.isEmpty():
-        labelled = crowds.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "key", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
+        labelled = (crowds.join(tokens.select("set_id", "size", "sketch"), "set_id")
+                    .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+                    .select("key", "set_id", "size", "sketch", F.coalesce("component", "set_id").alias("component")))
         apart = (labelled.repartition(parts, "key").sortWithinPartitions("key")
-                 .mapInArrow(_left_apart, _ddl(_PAIRS)).select("a", "b").distinct())
+                 .mapInArrow(_left_apart, _ddl(_MEETINGS)).select("a", "b").distinct())
         apart = checkpointed(apart.join(pairs, ["a", "b"], "left_anti"))
         if not apart.isEmpty():
-            components = connected_components(links.unionByName(_links(apart, docs, sets)))
+            components = connected_components(links.unionByName(_links(apart, tokens)))
 
     linked = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     smallest = linked.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
