@@ -36,10 +36,11 @@ from ledgerlens.llm.shingles import mixed, set_id, shingle_sets
 from ledgerlens.llm.tables import checkpointed, shuffle_partitions
 
 PERCENT = 80
-CROWD = 24  # sets under one key from which on a central set is compared first
+FREQUENT = 24  # texts that hold a shingle from which on it may count as frequent
+CROWD = 8  # sets under one key from which on a central set is compared first
 TOKENS_COUNTED_AT_ONCE = 4_000_000
-_SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
-                   ("shingle", pa.int64()), ("copies", pa.int64())])
+_SUMMARIES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
+                        ("shingle", pa.int64()), ("copies", pa.int64()), ("sketch", pa.binary())])
 _INDEX = pa.schema([("key", pa.int64()), ("set_id", pa.int64()), ("size", pa.int64()), ("rare", pa.int64())])
 _MEETINGS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shared", pa.int64()), ("needed", pa.int64()),
                        ("key", pa.int64())])
@@ -47,7 +48,7 @@ _SETS_FILTER_BITS = 1 << 23
 
 
 def _ddl(schema: pa.Schema) -> str:
-    return ", ".join(f"{name} long" for name in schema.names)
+    return ", ".join(f"{f.name} {'binary' if f.type == pa.binary() else 'long'}" for f in schema)
 
 
 def _batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
@@ -72,13 +73,14 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, copies = np.unique(np.concatenate(tokens), return_counts=True)
         found, copies = found[copies > 1], copies[copies > 1]
         none = [None] * len(found)
-        return _batch(_SETS, none, none, none, found.view(np.int64), copies)
+        return _batch(_SUMMARIES, none, none, none, found.view(np.int64), copies, pa.nulls(len(found), pa.binary()))
 
     for batch in batches:
-        sizes, ids, tokens, held, seen = [], [], [], 0, set()
+        sizes, ids, sketches, tokens, held, seen = [], [], [], [], 0, set()
         for found in shingle_sets(batch.column(1)):
             sizes.append(len(found))
             ids.append(set_id(found) if len(found) else None)
+            sketches.append(_sketch(found))
             if len(found) and ids[-1] not in seen:
                 seen.add(ids[-1])
                 tokens.append(found)
@@ -87,7 +89,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield shared(tokens)
                     tokens, held = [], 0
         none = pa.nulls(len(sizes), pa.int64())
-        yield _batch(_SETS, batch.column(0), sizes, ids, none, none)
+        yield _batch(_SUMMARIES, batch.column(0), sizes, ids, none, none, pa.array(sketches, pa.binary()))
         if tokens:
             yield shared(tokens)
 
@@ -242,7 +244,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sketch(tokens: np.ndarray) -> bytes:
     """A bit for each class of shingle hashes, set if the set has an odd number of them."""
-    width = min(1 << max(6, len(tokens).bit_length()), 1 << 15)
+    width = 1 << max(6, len(tokens).bit_length() + 2)
     return np.packbits(np.bincount((tokens % np.uint64(width)).astype(np.int64), minlength=width) & 1).tobytes()
 
 
@@ -303,9 +305,7 @@ def _token_sets(chosen: Broadcast) -> callable:
                         ids.append(own)
                         sets.append(tokens)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array([_sketch(x) for x in sets], pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())],
-                names=["set_id", "size", "sketch", "tokens"])
+                [pa.array(ids, pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], names=["set_id", "tokens"])
     return token_sets
 
 
@@ -328,15 +328,22 @@ def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
 
 
-def _links(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Those of ``pairs`` whose sets really are similar enough."""
-    def with_both(rows: DataFrame, *columns: str) -> DataFrame:
-        for side in "ab":
-            rows = rows.join(tokens.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
-        return rows
+def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Pairs with these columns of both sets."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+    return pairs
+
 
-    likely = with_both(pairs, "size", "sketch").mapInPandas(_sifted, "a long, b long")
-    return with_both(likely, "tokens").mapInPandas(_verified, "a long, b long")
+def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose sets really are similar enough."""
+    likely = checkpointed(_with_both(pairs, sets, "size", "sketch").mapInPandas(_sifted, "a long, b long"))
+    needed = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    chosen = docs.sparkSession.sparkContext.broadcast(_filter_of(needed))
+    tokens = (docs.where("doc_id IS NOT NULL").select("text")
+              .mapInArrow(_token_sets(chosen), "set_id long, tokens binary")
+              .join(needed, "set_id", "left_semi").dropDuplicates(["set_id"]))
+    return checkpointed(_with_both(likely, checkpointed(tokens), "tokens").mapInPandas(_verified, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -348,16 +355,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    summaries = checkpointed(docs.mapInArrow(_summaries, _ddl(_SETS)))
-    documents = summaries.where("shingle IS NULL").select("doc_id", "n_shingles", "set_id")
-    threshold = max(CROWD, documents.count() // 10_000)
+    summaries = checkpointed(docs.mapInArrow(_summaries, _ddl(_SUMMARIES)))
+    documents = summaries.where("shingle IS NULL").select("doc_id", "n_shingles", "set_id", "sketch")
+    threshold = max(FREQUENT, documents.count() // 10_000)
     # At most (shingles of a mean document) * 10,000 can be as frequent as that.
     often = (summaries.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("copies").alias("copies"))
              .where(F.col("copies") > threshold).select("shingle").toArrow().column(0).to_numpy())
     frequent = spark.sparkContext.broadcast(np.sort(often.view(np.uint64)))
 
     sets = checkpointed(documents.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id")
-                        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+                        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
+                             F.any_value("n_shingles").alias("size"), F.any_value("sketch").alias("sketch")))
     index = docs.where("doc_id IS NOT NULL").select("text").mapInArrow(_index(frequent), _ddl(_INDEX))
     parts = shuffle_partitions(spark)
     meetings = checkpointed(index.repartition(parts, "key").sortWithinPartitions("key")
@@ -365,24 +373,21 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     pairs = checkpointed(meetings.where("b IS NOT NULL").groupBy("a", "b")
                          .agg(F.sum("shared").alias("shared"), F.min("needed").alias("needed"))
                          .where("shared >= needed").select("a", "b"))
-    crowds = meetings.where("b IS NULL").select(F.col("a").alias("set_id"), "key")
-    needed = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(crowds.select("set_id")).distinct())
-    chosen = spark.sparkContext.broadcast(_filter_of(needed))
-    tokens = checkpointed(docs.where("doc_id IS NOT NULL").select("text")
-                          .mapInArrow(_token_sets(chosen), "set_id long, size long, sketch binary, tokens binary")
-                          .join(needed, "set_id", "left_semi").dropDuplicates(["set_id"]))
-    links = checkpointed(_links(pairs, tokens))
+    links = _links(pairs, docs, sets)
     components = connected_components(links)
 
-    if not crowds.isEmpty():
-        labelled = (crowds.join(tokens.select("set_id", "size", "sketch"), "set_id")
-                    .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-                    .select("key", "set_id", "size", "sketch", F.coalesce("component", "set_id").alias("component")))
-        apart = (labelled.repartition(parts, "key").sortWithinPartitions("key")
-                 .mapInArrow(_left_apart, _ddl(_MEETINGS)).select("a", "b").distinct())
-        apart = checkpointed(apart.join(pairs, ["a", "b"], "left_anti"))
-        if not apart.isEmpty():
-            components = connected_components(links.unionByName(_links(apart, tokens)))
+    crowds = (meetings.where("b IS NULL").select(F.col("a").alias("set_id"), "key")
+              .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+              .withColumn("component", F.coalesce("component", "set_id")))
+    mixed_keys = crowds.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    apart = checkpointed(crowds.join(mixed_keys.select("key"), "key", "left_semi")
+                         .join(sets.select("set_id", "size", "sketch"), "set_id")
+                         .select("key", "set_id", "size", "sketch", "component")
+                         .repartition(parts, "key").sortWithinPartitions("key")
+                         .mapInArrow(_left_apart, _ddl(_MEETINGS)).select("a", "b").distinct()
+                         .join(pairs, ["a", "b"], "left_anti"))
+    if not apart.isEmpty():
+        components = connected_components(links.unionByName(_links(apart, docs, sets)))
 
     linked = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     smallest = linked.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
