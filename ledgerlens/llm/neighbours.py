@@ -2,8 +2,8 @@
 
 Vectors get one more component that makes all of them equally long, so that the largest inner
 product is the smallest distance; then all are rotated at random.  An index of lists around
-centres, fitted on a bounded sample, holds every vector.  A query scans its nearest lists in
-blocks of columns: after each block a hypothesis test on the partial distance abandons vectors
+centres, fitted on a bounded sample, holds every vector.  How many lists a query scans is
+measured on that sample against brute force.  It scans them in blocks of columns: after each block a hypothesis test on the partial distance abandons vectors
 that are very unlikely to come closer than the best ones so far.
 """
 
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.tables import checkpointed
 
 SAMPLE = 20_000  # vectors that the centres are fitted on
-PROBED_SHARE = 0.2
-LEAST_PROBED = 12
+PROBES = 300  # sample vectors whose true neighbours show how many lists a query must scan
+TARGET = 0.96  # share of true neighbours in the scanned lists
 BLOCK = 2_048  # most vectors or queries that are handled together
 COLUMNS = 16
 SLACK = 2.1  # as in the test: abandon when partial > (1 + SLACK / sqrt(columns seen)) * limit
@@ -55,9 +55,19 @@ class ListIndex:
             sizes = np.bincount(of, minlength=lists)[:, None]
             centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
         self.centres = centres
-        sizes = np.sort(np.bincount(self._nearest(points, centres, 1)[:, 0], minlength=lists))
+        of = self._nearest(points, centres, 1)[:, 0]
+        sizes = np.sort(np.bincount(of, minlength=lists))
         enough = int(np.searchsorted(sizes.cumsum(), 2 * k)) + 1  # so many lists always hold 2k vectors
-        self.probed = min(lists, max(LEAST_PROBED, int(lists * PROBED_SHARE), enough))
+        self.probed = min(lists, max(enough, self._lists_to_scan(sample, of, k)))
+
+    def _lists_to_scan(self, sample: np.ndarray, of: np.ndarray, k: int) -> int:
+        """So many of its nearest lists hold the target share of a query's true neighbours."""
+        scores = sample[:PROBES] @ sample.T
+        np.fill_diagonal(scores, -np.inf)
+        near = np.argsort(-scores, axis=1)[:, :min(k, len(sample) - 1)]
+        order = self._nearest(self.turned(sample[:PROBES], True), self.centres, len(self.centres))
+        places = np.take_along_axis(np.argsort(order, axis=1), of[near], axis=1)
+        return int(np.quantile(places, TARGET)) + 1 if places.size else 1
 
     def turned(self, vectors: np.ndarray, queries: bool = False) -> np.ndarray:
         rest = np.zeros(len(vectors)) if queries else np.sqrt(np.maximum(self.longest ** 2 - (vectors ** 2).sum(1), 0))
@@ -84,7 +94,7 @@ def _blocks(vectors: DataFrame, index: Broadcast, queries: bool) -> DataFrame:
                 values = np.stack(batch["embedding"].to_numpy())
                 lists = index.value.lists(values, queries)
                 yield pd.DataFrame({"list": lists.ravel(), "vec_id": np.repeat(batch["vec_id"].to_numpy(), lists.shape[1]),
-                                    "vector": np.repeat([v.tobytes() for v in values], lists.shape[1])})
+                                    "vector": np.repeat(np.array([v.tobytes() for v in values], dtype=object), lists.shape[1])})
 
     assigned = checkpointed(vectors.mapInPandas(assign, "list long, vec_id long, vector binary"))
     sizes = assigned.groupBy("list").agg(F.count("*").alias("size"))  # a row for each centre at most

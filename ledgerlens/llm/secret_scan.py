@@ -66,15 +66,19 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train(docs: DataFrame) -> np.ndarray:
     """Log-likelihood ratio (random over ordinary) of every character transition.
 
-    Counts cover all texts; the driver receives one number per transition and label.  Each
-    model starts from a uniform prior, so that a corpus without secrets still gives one.
+    Counts cover all texts; the driver receives one number per transition and label.  Rare
+    transitions lean on the frequency of the second character in ordinary text, and on equal
+    frequencies in random strings, so that a corpus without secrets gives models, too.
     """
     counts = np.zeros((2, _N * _N))
     found = docs.select("text").mapInPandas(_count, "secret int, pair int, n long")
     for row in found.groupBy("secret", "pair").agg(F.sum("n").alias("n")).collect():
         counts[row["secret"], row["pair"]] = row["n"]
     counts = counts.reshape(2, _N, _N)[:, 1:, 1:]
-    prior = np.array([1.0, 0.1 * (counts[1].sum() + _N) / _N])[:, None, None]
+    single = counts[0].sum(axis=0) + 0.01
+    weight = 1 + counts[1].sum(axis=1, keepdims=True)  # as much as all examples of secrets
+    prior = np.stack([np.broadcast_to(10 * single / single.sum(), counts[0].shape),
+                      np.broadcast_to(weight / len(single), counts[1].shape)])
     chances = (counts + prior) / (counts + prior).sum(axis=2, keepdims=True)
     return np.log(chances[1]) - np.log(chances[0])
 

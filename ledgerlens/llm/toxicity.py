@@ -12,6 +12,7 @@ labelled texts turns a text's strongest windows into a score.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -162,7 +163,7 @@ class Scorer:
 @dataclass
 class ToxicityModel:
     terms: dict[str, bool]
-    weights: tuple[float, float, float]
+    weights: tuple[float, float]
 
 
 def _beginnings(texts: DataFrame, among: frozenset[str] | None = None) -> DataFrame:
@@ -198,11 +199,12 @@ def _terms(candidates: list[tuple[str, int, int]], least: int) -> dict[str, bool
 def _without_copies(texts: DataFrame) -> DataFrame:
     """One text of most groups of near copies, so that their words don't pass for typical ones.
 
-    Near copies mostly agree in the smallest hash of their long words; two hashes are tried.
+    Near copies mostly agree in the smallest hash of their word triples; two hashes are tried.
     """
-    long_words = F.filter(F.split("text", r"\s+"), lambda w: F.length(w) >= 9)
+    words = F.split("text", r"\s+")
+    starts = F.when(F.size(words) >= 3, F.sequence(F.lit(1), F.size(words) - 2))
     for seed in (1, 2):
-        smallest = F.array_min(F.transform(long_words, lambda w: F.xxhash64(w, F.lit(seed))))
+        smallest = F.array_min(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, 3), F.lit(seed))))
         texts = texts.withColumn("_least", F.coalesce(smallest, F.xxhash64("text"))).dropDuplicates(["_least"])
     return texts.drop("_least")
 
@@ -212,7 +214,10 @@ def train(labelled: DataFrame) -> ToxicityModel:
     texts = _without_copies(labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select(
         "text", F.col("toxic").cast("int").alias("toxic"))).persist()
     toxic, clean = texts.where("toxic = 1"), texts.where("toxic = 0")
-    least = max(LEAST_TEXTS, toxic.count() // 60)
+    toxic_texts, clean_texts = toxic.count(), clean.count()
+    # So rarely would a term that says nothing be in toxic texts only that few such terms get in.
+    share = min(0.9, max(toxic_texts, 1) / max(toxic_texts + clean_texts, 1))
+    least = max(LEAST_TEXTS, toxic_texts // 60, math.ceil(math.log(1e-4) / math.log(share)))
     frequent = {r["term"]: r for r in _beginnings(toxic).where(F.col("texts") >= least).collect()}
     elsewhere = {r["term"]: r["texts"] for r in _beginnings(clean, frozenset(frequent)).collect()}
     terms = _terms([(term, r["texts"], r["as_word"]) for term, r in frequent.items()
@@ -229,21 +234,31 @@ def train(labelled: DataFrame) -> ToxicityModel:
     return ToxicityModel(terms, _logistic(rows[["strongest", "total"]].to_numpy(), rows["toxic"].to_numpy()))
 
 
-def _inputs(features: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(features)), np.log1p(features)])
+def _chances(features: np.ndarray, weights: tuple[float, float]) -> np.ndarray:
+    """The logistic curve over one measure, which grows with the strongest window and with the sum."""
+    measure = np.log1p(features.reshape(-1, 2)).sum(axis=1)
+    return 1 / (1 + np.exp(-np.clip(weights[0] + weights[1] * measure, -30, 30)))
 
 
-def _logistic(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
-    """Weights by Newton's method with a slight pull to zero; both labels weigh the same."""
-    weights, x = np.zeros(3), _inputs(features)
-    share = max(toxic.mean(), 1e-6) if len(toxic) else 0.5
-    balance = np.where(toxic == 1, 0.5 / share, 0.5 / max(1 - share, 1e-6))
-    for _ in range(30):
+def _logistic(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Weights by Newton's method with a pull to a middling curve; both labels weigh the same."""
+    if not 0 < toxic.sum() < len(toxic):
+        return -3.0, 3.0
+    x = np.column_stack([np.ones(len(toxic)), np.log1p(features).sum(axis=1)])
+    balance = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
+    weights = middling = np.array([-3.0, 3.0])
+
+    def loss(w: np.ndarray) -> float:
+        return float((balance * np.logaddexp(0, np.where(toxic == 1, -1, 1) * (x @ w))).sum() + 0.05 * ((w - middling) ** 2).sum())
+
+    for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (balance * (toxic - chance)) - 0.1 * weights
-        curve = (x * (balance * chance * (1 - chance))[:, None]).T @ x + 0.1 * np.eye(3)
-        weights = weights + np.linalg.solve(curve, slope)
-    return tuple(float(w) for w in weights)
+        slope = x.T @ (balance * (toxic - chance)) - 0.1 * (weights - middling)
+        step = np.linalg.solve((x * (balance * chance * (1 - chance))[:, None]).T @ x + 0.1 * np.eye(2), slope)
+        while loss(weights + step) > loss(weights) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        weights = weights + step
+    return float(weights[0]), float(weights[1])
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -251,8 +266,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = Scorer(model.terms)
         for texts in batches:
-            features = np.array([scorer.features(t) for t in texts.fillna("")]).reshape(-1, 2)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(_inputs(features) @ np.array(model.weights), -30, 30))))
+            yield pd.Series(_chances(np.array([scorer.features(t) for t in texts.fillna("")]), model.weights))
 
     return docs.withColumn("toxicity", F.pandas_udf(score, "double")("text"))
 
