@@ -106,7 +106,7 @@ def _blocks(vectors: DataFrame, index: Broadcast, queries: bool) -> DataFrame:
 
 def _scan(index: Broadcast, k: int) -> callable:
     """The ``k`` nearest found of every query in a pair of blocks."""
-    def best(query_id, query, turned_query, ids, vectors, turned) -> pd.DataFrame:
+    def best(query_id, query, turned_query, ids, vectors, turned) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         left = np.flatnonzero(ids != query_id)
         near = left[:0]
         partial, width = np.zeros(len(left)), len(turned_query)
@@ -124,7 +124,7 @@ def _scan(index: Broadcast, k: int) -> callable:
         left = np.union1d(left, near)
         scores = (vectors[left] * query).sum(axis=1)
         order = np.lexsort((ids[left], -scores))[:k]
-        return pd.DataFrame({"query_id": query_id, "vec_id": ids[left][order], "score": scores[order]})
+        return np.full(len(order), query_id), ids[left][order], scores[order]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -133,8 +133,8 @@ def _scan(index: Broadcast, k: int) -> callable:
                 vectors = np.frombuffer(b"".join(row.vectors)).reshape(len(ids), -1)
                 queries = np.frombuffer(b"".join(row.queries)).reshape(len(query_ids), -1)
                 turned, turned_queries = index.value.turned(vectors), index.value.turned(queries, True)
-                yield pd.concat([best(*query, ids, vectors, turned)
-                                 for query in zip(query_ids, queries, turned_queries)])
+                found = [best(*query, ids, vectors, turned) for query in zip(query_ids, queries, turned_queries)]
+                yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
     return scan
 
 
