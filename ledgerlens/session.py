@@ -42,14 +42,17 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlens",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for written tables and stream checkpoints.
 
-    It is the session's ``spark.checkpoint.dir``; when that is unset, the
-    session's warehouse folder.  Never a machine-local temporary folder.
+    It is the configured ``spark.checkpoint.dir`` itself, not the folder with a
+    random name that each Spark session makes below it, so later sessions find
+    what earlier ones wrote.  A local session without that setting uses its
+    warehouse folder; elsewhere that would not be shared, so it is an error.
     """
-    sc = spark.sparkContext
-    checkpoint = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if checkpoint:
-        return checkpoint.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:

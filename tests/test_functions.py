@@ -12,3 +12,24 @@ def test_growth_threshold_is_exact(spark):
     df = spark.createDataFrame(rows, "new long, old long, expected boolean")
     got = df.select(grew_more_than("new", "old", "0.05").alias("grew"), "expected").collect()
     assert [r.grew for r in got] == [r.expected for r in got]
+
+
+def test_written_tables_have_the_same_place_in_every_session():
+    """Two separate processes with one setting agree on where a data folder's tables lie."""
+    import subprocess
+    import sys
+
+    code = ("from ledgerlens.session import build_session, dataset_path\n"
+            "s = build_session('local[1]', extra_conf={'spark.checkpoint.dir': '/tmp/ledgerlens-shared'})\n"
+            "print('PATH', dataset_path(s, '/data/bank', 'ledger'))")
+    found = {subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout.split("PATH ")[1]
+             for _ in range(2)}
+    assert len(found) == 1
+
+
+def test_deposits_are_filtered_before_the_shuffle_and_nothing_is_sorted(spark, small_dir):
+    from ledgerlens.plans import jobs
+
+    plan = jobs.deposit_total(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortAggregate" not in plan
+    assert "deposit" in plan[plan.rindex("HashAggregate"):]
