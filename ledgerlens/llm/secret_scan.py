@@ -2,7 +2,7 @@
 
 Two character Markov models are trained from labelled stretches of the whole corpus: values
 that the patterns mark as secrets show how random strings run on from character to character,
-all other text how ordinary words and identifiers do.  An unmarked token is a secret when the
+shorter tokens of all texts how ordinary words and identifiers do.  An unmarked token is a secret when the
 random model explains it better by at least ``THRESHOLD`` nats per character.
 """
 
@@ -25,6 +25,7 @@ PATTERNS = {
 LEAST = {"assign": 12, "access": 18, "hex": 16}
 KINDS = (*PATTERNS, "random")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")  # may be a secret, so it doesn't teach what is ordinary
 THRESHOLD = 1.0
 SYMBOLS = string.ascii_letters + string.digits + "+/_=-."
 _N = len(SYMBOLS) + 1  # 0 stands for any other character
@@ -56,9 +57,8 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = batch["text"].fillna("")
         for at in range(0, len(texts), 500):
             some = texts.iloc[at:at + 500].tolist()
-            secret = _transitions("\n".join(v for text in some for v in known_spans(text)[1]))
-            counts[1] += secret
-            counts[0] += np.maximum(_transitions("\n".join(some)) - secret, 0)
+            counts[1] += _transitions("\n".join(v for text in some for v in known_spans(text)[1]))
+            counts[0] += _transitions(LONG_TOKEN.sub("\n", "\n".join(some)))
     label, pair = np.nonzero(counts)
     yield pd.DataFrame({"secret": label, "pair": pair, "n": counts[label, pair]})
 
