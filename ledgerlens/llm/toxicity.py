@@ -202,9 +202,9 @@ def _without_copies(texts: DataFrame) -> DataFrame:
     Near copies mostly agree in the smallest hash of their word triples; two hashes are tried.
     """
     words = F.split("text", r"\s+")
-    starts = F.when(F.size(words) >= 3, F.sequence(F.lit(1), F.size(words) - 2))
+    triples = F.arrays_zip(words, F.slice(words, 2, 1 << 30), F.slice(words, 3, 1 << 30))
     for seed in (1, 2):
-        smallest = F.array_min(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, 3), F.lit(seed))))
+        smallest = F.array_min(F.transform(triples, lambda triple: F.xxhash64(triple, F.lit(seed))))
         texts = texts.withColumn("_least", F.coalesce(smallest, F.xxhash64("text"))).dropDuplicates(["_least"])
     return texts.drop("_least")
 
