@@ -231,10 +231,6 @@ def monthly_interest(spark: SparkSession, source_dir: str) -> DataFrame:
     return interest.monthly_interest(read_ledger(spark, source_dir))
 
 
-def data_allocation_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    return allocation.data_allocation_options(read_ledger(spark, source_dir))
-
-
 # --- calendars ------------------------------------------------------------------
 
 def daily_balance_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from ledgerlens.operators import (
     interest,
     monthly,
     quality,
+    regional,
     reports,
 )
 from ledgerlens.session import dataset_path
@@ -58,16 +59,17 @@ def incremental_ledger_load(spark: SparkSession, source_dir: str, cutoffs: list[
     """Load the ledger batch by batch of arrival, resuming after the last committed cutoff.
 
     ``cutoffs`` are microseconds since the epoch (UTC); by default every
-    midnight covering the arrivals.  Returns the ledger table as loaded up to
-    the last cutoff.
+    midnight covering the arrivals, of which the last stays open for what else
+    arrives that day.  Returns the ledger table as loaded up to the last cutoff.
     """
     raw = read_customer_transactions(spark, source_dir)
+    whole_days = cutoffs is None
     cutoffs = incremental.default_cutoffs(raw) if cutoffs is None else cutoffs
     ledger_path = dataset_path(spark, source_dir, "incremental", "ledger")
     incremental.load_batches(spark, raw, cutoffs, ledger_path,
                              dataset_path(spark, source_dir, "incremental", "quarantine"),
                              dataset_path(spark, source_dir, "incremental", "commits"),
-                             cutoffs_per_job=cutoffs_per_job)
+                             cutoffs_per_job=cutoffs_per_job, last_stays_open=whole_days)
     return incremental.read_loaded_ledger(spark, ledger_path)
 
 
@@ -117,6 +119,13 @@ def ledger_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_report(spark, report, dataset_path(spark, source_dir, "ledger_summary_report"))
 
 
+def data_allocation_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The data needed per month under each balance policy, and the interest, in calendar order."""
+    report = allocation.data_allocation_options(read_ledger(spark, source_dir))
+    written = _write_report(spark, report.coalesce(1), dataset_path(spark, source_dir, "data_allocation_options"))
+    return written.orderBy("year", "month")
+
+
 # --- the full report run --------------------------------------------------------
 
 StayReport = Callable[[DataFrame], DataFrame]
@@ -137,6 +146,9 @@ STAY_REPORTS: dict[str, StayReport] = {
     "current_assignment": assignments.current_assignment,
     "node_transition_counts": assignments.node_transition_counts,
     "customer_tenure": assignments.customer_tenure,
+    "approx_duration_percentiles": assignments.approx_duration_percentiles,
+    "assignment_history_check": assignments.assignment_history_check,
+    "node_occupancy_daily": assignments.node_occupancy_daily,
 }
 
 # Reports over the clean stays and the region lookup.
@@ -147,6 +159,7 @@ REGION_REPORTS: dict[str, RegionReport] = {
     "duration_p80_by_region": assignments.duration_p80_by_region,
     "duration_p95_by_region": assignments.duration_p95_by_region,
     "region_assignment_report": reports.region_assignment_report,
+    "region_lookup_check": assignments.region_lookup_check,
 }
 
 # Reports over the clean ledger: activity, balances, allocation and interest.
@@ -163,6 +176,9 @@ LEDGER_REPORTS: dict[str, LedgerReport] = {
     "monthly_repeat_depositors": activity.monthly_repeat_depositors,
     "monthly_active_customers": activity.monthly_active_customers,
     "distinct_months": activity.distinct_months,
+    "signed_transactions": balances.signed_transactions,
+    "running_balance": balances.running_balance,
+    "transaction_gaps": balances.transaction_gaps,
     "monthly_closing_balance": balances.monthly_closing_balance,
     "monthly_balance_growth": balances.monthly_balance_growth,
     "balance_growth_share": balances.balance_growth_share,
@@ -177,6 +193,9 @@ LEDGER_REPORTS: dict[str, LedgerReport] = {
     "average_daily_balance": interest.average_daily_balance,
     "customer_month_interest": interest.customer_month_interest,
     "monthly_interest": interest.monthly_interest,
+    "daily_interest_accrual": calendar.daily_interest_accrual,
+    "compounded_interest_balance": calendar.compounded_interest_balance,
+    "monthly_allocation_calendar": calendar.monthly_allocation_calendar,
     "growth_share_per_customer": calendar.growth_share_per_customer,
     "trailing_30day_avg_balance": calendar.trailing_30day_avg_balance,
     "closing_balance_percentiles": monthly.closing_balance_percentiles,
@@ -202,6 +221,7 @@ def ledger_report_run(spark: SparkSession, source_dir: str, output_dir: str | No
     results += [(name, report(stays)) for name, report in STAY_REPORTS.items()]
     results += [(name, report(stays, regions)) for name, report in REGION_REPORTS.items()]
     results += [(name, report(ledger)) for name, report in LEDGER_REPORTS.items()]
+    results.append(("regional_monthly_interest", regional.regional_monthly_interest(ledger, stays, regions)))
     index = []
     for name, df in results:
         path = f"{root}/{name}"

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances
-from ledgerlens.plans import loads
+from ledgerlens.plans import jobs, loads
+from ledgerlens.session import dataset_path
 from ledgerlens.sources import incremental
 from ledgerlens.sources.ledger import clean_ledger, quarantined_rows
 from ledgerlens.sources.tables import read_customer_transactions
@@ -92,13 +93,35 @@ def test_summary_rerun_replaces_only_rewritten_months(spark, small_dir, scratch_
     assert len(os.listdir(path)) >= 2
 
 
+def test_rows_that_arrive_later_the_same_day_are_loaded(spark, scratch_dir):
+    # Made-up arrivals: the table grows between two runs on one day.
+    morning = dt.datetime(2020, 3, 2, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, 10, dt.date(2020, 3, 1), "deposit", 5, morning + dt.timedelta(hours=i)) for i in range(3)]
+    schema = read_customer_transactions(spark, _odd_dir()).schema
+    folder = f"{scratch_dir}/table"
+    spark.createDataFrame(rows[:1], schema).write.parquet(f"{folder}/customer_transactions.parquet")
+    assert loads.incremental_ledger_load(spark, folder).count() == 1
+    spark.createDataFrame(rows[1:], schema).write.mode("append").parquet(f"{folder}/customer_transactions.parquet")
+    assert sorted(r.txn_id for r in loads.incremental_ledger_load(spark, folder).collect()) == [0, 1, 2]
+
+
+def test_allocation_report_is_written(spark, small_dir):
+    report = loads.data_allocation_options(spark, small_dir)
+    months = [(r.year, r.month) for r in report.collect()]
+    assert months == sorted(months) and months
+    written = spark.read.parquet(dataset_path(spark, small_dir, "data_allocation_options"))
+    assert _rows(written) == _rows(report)
+
+
 def test_report_run_writes_every_report(spark, small_dir, scratch_dir):
-    index = loads.ledger_report_run(spark, small_dir, f"{scratch_dir}/run").collect()
-    names = {r.report for r in index}
-    assert names == set(loads.STAY_REPORTS) | set(loads.REGION_REPORTS) | set(loads.LEDGER_REPORTS)
-    by_name = {r.report: r for r in index}
-    assert by_name["ledger_summary_report"].row_count == 1
-    assert by_name["customer_count"].row_count == 1
-    assert all(r.row_count >= 0 for r in index)
-    assert spark.read.parquet(by_name["region_assignment_report"].path).columns == \
+    index = {r.report: r for r in loads.ledger_report_run(spark, small_dir, f"{scratch_dir}/run").collect()}
+    assert set(index) == {*loads.STAY_REPORTS, *loads.REGION_REPORTS, *loads.LEDGER_REPORTS,
+                          "regional_monthly_interest"}
+    for name in ("running_balance", "monthly_interest", "node_occupancy_daily", "region_lookup_check",
+                 "regional_monthly_interest", "current_assignment"):
+        written = spark.read.parquet(index[name].path)
+        assert index[name].row_count == written.count()
+        assert _rows(written) == _rows(getattr(jobs, name)(spark, small_dir)), name
+    assert index["ledger_summary_report"].row_count == 1
+    assert spark.read.parquet(index["region_assignment_report"].path).columns == \
         ["region_name", "node_count", "customer_count", "median_days", "p80_days", "p95_days"]

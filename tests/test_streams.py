@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ledgerlens.operators import activity, balances
 from ledgerlens.plans import streams
 from ledgerlens.sources.incremental import DAY_US, default_cutoffs
 from ledgerlens.sources.ledger import clean_ledger, quarantined_rows
+from ledgerlens.sources.schemas import CUSTOMER_TRANSACTIONS
 from ledgerlens.sources.tables import read_customer_transactions
 from tests.compare import normalized
 from tests.conftest import data_root
@@ -71,6 +73,46 @@ def test_late_rows_go_to_the_side_output(spark, scratch_dir):
     expected = on_time.groupBy("txn_date", "txn_type").agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("txn_amount").alias("total_amount"))
     assert _rows(totals) == _rows(expected)
-    late = spark.read.parquet(f"{root}/late_rows_3")
+    late = streams.late_rows(spark, root, lateness_days=3)
     assert _rows(late) == _rows(ledger.where(F.col("loaded_at") >= closes))
     assert late.count() > 0
+
+
+def _deposit(txn_id, day, arrived_after_days=1, amount=10):
+    """A deposit made up for the tests, arriving at 02:00 UTC."""
+    arrived = dt.datetime(day.year, day.month, day.day, 2, tzinfo=dt.timezone.utc) + dt.timedelta(arrived_after_days)
+    return (txn_id, 1, day, "deposit", amount, arrived)
+
+
+def _deliver(spark, folder, *rows):
+    spark.createDataFrame(rows, CUSTOMER_TRANSACTIONS).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_a_delayed_file_and_a_late_copy_are_ingested_once(spark, scratch_dir):
+    arrivals, root = f"{scratch_dir}/arrivals", f"{scratch_dir}/out"
+    early, late = dt.date(2020, 3, 1), dt.date(2020, 3, 20)
+    _deliver(spark, arrivals, _deposit(1, early))
+    streams.stream_ingest_transactions(spark, arrivals, root)
+    _deliver(spark, arrivals, _deposit(2, late))
+    streams.stream_ingest_transactions(spark, arrivals, root)
+    # This delivery was held up for weeks: a new row and a copy of the first one.
+    _deliver(spark, arrivals, _deposit(3, early), _deposit(1, early))
+    ledger = streams.stream_ingest_transactions(spark, arrivals, root)
+    assert sorted(r.txn_id for r in ledger.collect()) == [1, 2, 3]
+
+
+def test_a_row_from_the_future_closes_no_other_day(spark, scratch_dir):
+    arrivals, root = f"{scratch_dir}/arrivals", f"{scratch_dir}/out"
+    first, second, future = dt.date(2020, 3, 1), dt.date(2020, 3, 2), dt.date(2030, 1, 1)
+    _deliver(spark, arrivals, _deposit(1, first), _deposit(2, future, arrived_after_days=-3590))
+    streams.stream_daily_ledger_totals(spark, arrivals, root, lateness_days=3)
+    assert streams.final_days(spark, root, lateness_days=3).count() == 0
+    _deliver(spark, arrivals, _deposit(3, second), _deposit(4, dt.date(2020, 3, 4)))
+    totals = streams.stream_daily_ledger_totals(spark, arrivals, root, lateness_days=3)
+    assert sorted(r.txn_date for r in totals.collect()) == [first, second, dt.date(2020, 3, 4), future]
+    closed = streams.final_days(spark, root, lateness_days=3).collect()
+    assert [(r.txn_date, r.txn_count, r.total_amount) for r in closed] == [(first, 1, 10)]
+    _deliver(spark, arrivals, _deposit(5, dt.date(2020, 3, 5)))
+    streams.stream_daily_ledger_totals(spark, arrivals, root, lateness_days=3)
+    final = spark.read.parquet(f"{root}/daily_totals_within_3_days/final")
+    assert sorted(r.txn_date for r in final.collect()) == [first, second]
