@@ -3,8 +3,10 @@
 Vectors get one more component that makes all of them equally long, so that the largest inner
 product is the smallest distance; then all are rotated at random.  An index of lists around
 centres, fitted on a bounded sample, holds every vector.  How many lists a query scans is
-measured on that sample against brute force.  It scans them in blocks of columns: after each block a hypothesis test on the partial distance abandons vectors
-that are very unlikely to come closer than the best ones so far.
+measured on that sample against brute force.  The nearest vectors of the sample also bound how
+far away a query's neighbours can be.  Lists are scanned in blocks of columns: after each block
+a hypothesis test on the partial distances abandons vectors that are very unlikely to stay
+within the bound.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ TARGET = 0.96  # share of true neighbours in the scanned lists
 BLOCK = 2_048  # most vectors or queries that are handled together
 COLUMNS = 16
 SLACK = 2.1  # as in the test: abandon when partial > (1 + SLACK / sqrt(columns seen)) * limit
+FEW_LEFT = 0.1  # share of pairs from which down each is followed by itself, not as part of a matrix
 
 
 def valid_vectors(vectors: DataFrame) -> DataFrame:
@@ -38,11 +41,11 @@ def valid_vectors(vectors: DataFrame) -> DataFrame:
 
 
 class ListIndex:
-    """Rotation and centres; says to which lists vectors belong."""
+    """Rotation and centres; says to which lists vectors belong and how far neighbours can be."""
 
-    def __init__(self, sample: np.ndarray, longest: float, rows: int, k: int, seed: int = 7):
+    def __init__(self, sample_ids: np.ndarray, sample: np.ndarray, longest: float, rows: int, k: int, seed: int = 7):
         random = np.random.default_rng(seed)
-        self.longest = longest
+        self.sample_ids, self.sample, self.longest, self.k = sample_ids, sample, longest, k
         width = sample.shape[1] + 1
         self.rotation = np.linalg.qr(random.normal(size=(width, width)))[0]
         points = self.turned(sample)
@@ -55,7 +58,7 @@ class ListIndex:
             sizes = np.bincount(of, minlength=lists)[:, None]
             centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
         self.centres = centres
-        of = self._nearest(points, centres, 1)[:, 0]
+        of = self.sample_lists = self._nearest(points, centres, 1)[:, 0]
         sizes = np.sort(np.bincount(of, minlength=lists))
         enough = int(np.searchsorted(sizes.cumsum(), 2 * k)) + 1  # so many lists always hold 2k vectors
         self.probed = min(lists, max(enough, self._lists_to_scan(sample, of, k)))
@@ -85,6 +88,24 @@ class ListIndex:
         """The lists of each vector: one to be held in, several to be asked."""
         return self._nearest(self.turned(vectors, queries), self.centres, self.probed if queries else 1)
 
+    def limits(self, query_ids: np.ndarray, queries: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """A squared distance within which each query's ``lists`` hold at least ``2 * k`` neighbours.
+
+        Twice as many as asked for, so that enough are left should the tests abandon some of them.
+        """
+        found = [np.zeros(0)]
+        for at in range(0, len(queries), 256):
+            some = slice(at, at + 256)
+            scanned = np.zeros((len(queries[some]), len(self.centres)), dtype=bool)
+            np.put_along_axis(scanned, lists[some], True, axis=1)
+            counts = scanned[:, self.sample_lists] & (query_ids[some, None] != self.sample_ids)
+            scores = np.where(counts, queries[some] @ self.sample.T, -np.inf)
+            last = min(2 * self.k, len(self.sample))
+            least = np.partition(scores, -last, axis=1)[:, -last]
+            least = np.where(counts.sum(1) < 2 * self.k, -np.inf, least)
+            found.append(self.longest ** 2 + (queries[some] ** 2).sum(1) - 2 * least)
+        return np.concatenate(found)
+
 
 def _blocks(vectors: DataFrame, index: Broadcast, queries: bool) -> DataFrame:
     """list, ids and vectors of blocks of about ``BLOCK`` vectors at most; a long list has many."""
@@ -92,49 +113,66 @@ def _blocks(vectors: DataFrame, index: Broadcast, queries: bool) -> DataFrame:
         for batch in batches:
             if len(batch):
                 values = np.stack(batch["embedding"].to_numpy())
-                lists = index.value.lists(values, queries)
-                yield pd.DataFrame({"list": lists.ravel(), "vec_id": np.repeat(batch["vec_id"].to_numpy(), lists.shape[1]),
-                                    "vector": np.repeat(np.array([v.tobytes() for v in values], dtype=object), lists.shape[1])})
+                ids, lists = batch["vec_id"].to_numpy(), index.value.lists(values, queries)
+                limits = index.value.limits(ids, values, lists) if queries else np.zeros(len(ids))
+                vectors = np.array([v.tobytes() for v in values], dtype=object)
+                columns = {"vec_id": ids, "within": limits, "vector": vectors}
+                yield pd.DataFrame({"list": lists.ravel()} | {c: np.repeat(v, lists.shape[1]) for c, v in columns.items()})
 
-    assigned = checkpointed(vectors.mapInPandas(assign, "list long, vec_id long, vector binary"))
+    assigned = checkpointed(vectors.mapInPandas(assign, "list long, vec_id long, within double, vector binary"))
     sizes = assigned.groupBy("list").agg(F.count("*").alias("size"))  # a row for each centre at most
     part = F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("size") / BLOCK))
-    rows = F.collect_list(F.struct("vec_id", "vector"))
+    rows = F.collect_list(F.struct("vec_id", "within", "vector"))
     return (assigned.join(F.broadcast(sizes), "list").groupBy("list", part.alias("part")).agg(rows.alias("rows"))
-            .select("list", F.col("rows.vec_id").alias("ids"), F.col("rows.vector").alias("vectors")))
+            .select("list", F.col("rows.vec_id").alias("ids"), F.col("rows.within").alias("within"),
+                    F.col("rows.vector").alias("vectors")))
+
+
+def _within(turned: np.ndarray, queries: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the queries and vectors of all pairs that no test has abandoned."""
+    width = turned.shape[1]
+
+    def kept(partial: np.ndarray, limit: np.ndarray, seen: int) -> np.ndarray:
+        slack = SLACK / np.sqrt(seen) if seen < width else 1e-9
+        return partial * (width / seen) <= limit * (1 + slack) ** 2
+
+    distances, keep, seen = np.zeros((len(queries), len(turned))), np.ones((len(queries), len(turned)), dtype=bool), 0
+    while seen < width and keep.mean() > FEW_LEFT:
+        q, v = queries[:, seen:seen + COLUMNS], turned[:, seen:seen + COLUMNS]
+        distances += (q ** 2).sum(1)[:, None] + (v ** 2).sum(1) - 2 * q @ v.T
+        seen = min(seen + COLUMNS, width)
+        keep &= kept(distances, limits[:, None], seen)
+    asking, near = np.nonzero(keep)
+    distances = distances[asking, near]
+    while seen < width:
+        columns = slice(seen, seen + COLUMNS)
+        distances = distances + ((queries[asking, columns] - turned[near, columns]) ** 2).sum(1)
+        seen = min(seen + COLUMNS, width)
+        left = kept(distances, limits[asking], seen)
+        asking, near, distances = asking[left], near[left], distances[left]
+    return asking, near
 
 
 def _scan(index: Broadcast, k: int) -> callable:
     """The ``k`` nearest found of every query in a pair of blocks."""
-    def best(query_id, query, turned_query, ids, vectors, turned) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        left = np.flatnonzero(ids != query_id)
-        near = left[:0]
-        partial, width = np.zeros(len(left)), len(turned_query)
-        limit = np.inf
-        for start in range(0, width, COLUMNS):
-            stop = min(start + COLUMNS, width)
-            partial = partial + ((turned[left, start:stop] - turned_query[start:stop]) ** 2).sum(1)
-            if len(left) <= k or stop == width:
-                continue
-            if start == 0:  # the whole distance of the most promising ones sets the limit
-                near = left[np.argpartition(partial, k - 1)[:k]]
-                limit = ((turned[near] - turned_query) ** 2).sum(1).max() * (1 + 1e-9) + 1e-12
-            keep = partial * width / stop <= limit * (1 + SLACK / np.sqrt(stop)) ** 2
-            left, partial = left[keep], partial[keep]
-        left = np.union1d(left, near)
-        scores = (vectors[left] * query).sum(axis=1)
-        order = np.lexsort((ids[left], -scores))[:k]
-        return np.full(len(order), query_id), ids[left][order], scores[order]
-
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rounding = 1e-9 * index.value.longest ** 2
         for batch in batches:
             for row in batch.itertuples(index=False):
                 ids, query_ids = np.asarray(row.ids), np.asarray(row.query_ids)
                 vectors = np.frombuffer(b"".join(row.vectors)).reshape(len(ids), -1)
                 queries = np.frombuffer(b"".join(row.queries)).reshape(len(query_ids), -1)
-                turned, turned_queries = index.value.turned(vectors), index.value.turned(queries, True)
-                found = [best(*query, ids, vectors, turned) for query in zip(query_ids, queries, turned_queries)]
-                yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+                asking, near = _within(index.value.turned(vectors), index.value.turned(queries, True),
+                                          np.asarray(row.limits) + rounding)
+                other = query_ids[asking] != ids[near]
+                asking, near = asking[other], near[other]
+                scores = np.concatenate([np.zeros(0)] + [
+                    (vectors[near[at:at + 100_000]] * queries[asking[at:at + 100_000]]).sum(axis=1)
+                    for at in range(0, len(near), 100_000)])
+                order = np.lexsort((ids[near], -scores, asking))
+                asking, near, scores = asking[order], near[order], scores[order]
+                best = np.arange(len(asking)) - np.searchsorted(asking, asking) < k
+                yield pd.DataFrame({"query_id": query_ids[asking[best]], "vec_id": ids[near[best]], "score": scores[best]})
     return scan
 
 
@@ -151,11 +189,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     rows, longest = vectors.agg(F.count("*"), F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))).first()
     if not rows:
         return spark.createDataFrame([], schema)
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
     index = spark.sparkContext.broadcast(
-        ListIndex(np.stack(sample["embedding"].to_numpy()), float(np.sqrt(longest)), rows, k))
-    lists = _blocks(vectors, index, False)
-    asked = _blocks(queries, index, True).toDF("list", "query_ids", "queries")
+        ListIndex(sample["vec_id"].to_numpy(), np.stack(sample["embedding"].to_numpy()), float(np.sqrt(longest)), rows, k))
+    lists = _blocks(vectors, index, False).drop("within")
+    asked = _blocks(queries, index, True).toDF("list", "query_ids", "limits", "queries")
     found = lists.join(asked, "list").mapInPandas(_scan(index, k), "query_id long, vec_id long, score double")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
