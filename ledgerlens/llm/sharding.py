@@ -21,33 +21,37 @@ def _moved(linked: DataFrame, shards: int, quota: int, turn: int) -> DataFrame:
     held = linked.groupBy("link", "shard").agg(F.count("*").alias("n"))
     votes = (held.groupBy("link").agg(F.max_by("shard", F.struct("n", -F.col("shard"))).alias("wanted"),
                                       F.sum("n").alias("members")))
-    sizes = {r["wanted"]: r["n"] for r in votes.where(F.col("members") <= quota).groupBy("wanted")
-             .agg(F.sum("members").alias("n")).collect()}
+    sizes = {r["wanted"]: r["n"] for r in votes.groupBy("wanted").agg(F.sum("members").alias("n")).collect()}
     # A shard that more rows want than fit takes so large a share of the links, chosen by hash.
     share = F.create_map(*[F.lit(x) for s in range(shards) for x in (s, min(1.0, quota / max(sizes.get(s, 1), 1)))])
     chance = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(1_000_000)) / 1_000_000
     other = F.pmod(F.xxhash64("link", F.lit(-turn - 1)), F.lit(shards)).cast("int")
-    taken = votes.select("link", F.when(F.col("members") > quota, None)
-                         .when(chance < share[F.col("wanted")], F.col("wanted")).otherwise(other).alias("wanted"))
-    return linked.join(taken, "link").select("row", "link", "large", F.coalesce("wanted", "shard").alias("shard"))
+    taken = votes.select("link", F.when(chance < share[F.col("wanted")], F.col("wanted")).otherwise(other).alias("shard"))
+    return linked.drop("shard").join(taken, "link").select("row", "link", "large", "shard")
 
 
 def balanced_shards(rows: DataFrame, shards: int = 16) -> DataFrame:
     """Add shard (from 0) and slot (gapless from 0 in each shard) to rows with a ``link`` column.
 
     Rows with equal ``link`` are linked; a null links with nothing.  Shards differ by at most
-    one row.  ``rows`` may repeat; ``row``, ``shard`` and ``slot`` must not be among its columns.
+    one row.  ``rows`` may repeat; ``row``, ``large``, ``linked``, ``shard`` and ``slot`` must not be among its columns.
     """
-    groups = rows.where("link IS NOT NULL").groupBy("link").agg(F.count("*").alias("n")).where("n > 1")
     columns = rows.columns
-    known = checkpointed(rows.join(groups.withColumnRenamed("n", "_members"), "link", "left")
-                         .select(*columns, "_members", F.monotonically_increasing_id().alias("row")))
-    total = known.count()
+    total = rows.count()
     quota = max(1, total // shards)
-    linked = checkpointed(known.where("_members IS NOT NULL").select(
-        "row", "link", (F.col("_members") > quota).alias("large"), F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")))
+    groups = checkpointed(rows.where("link IS NOT NULL").groupBy("link").agg(F.count("*").alias("_members")).where("_members > 1"))
+    # Groups beyond a shard's quota, fewer than there are shards, stay as dealt, so no task has to join one of them.
+    large = F.coalesce(F.col("link").isin([r["link"] for r in groups.where(F.col("_members") > quota).collect()]), F.lit(False))
+    marked = rows.withColumn("large", large)
+    joined = marked.where("link IS NOT NULL AND NOT large").join(groups.select("link", F.lit(True).alias("linked")), "link", "left")
+    others = marked.where("link IS NULL OR large").withColumn("linked", F.col("large"))
+    known = checkpointed(joined.select(*columns, "large", "linked").union(others.select(*columns, "large", "linked"))
+                         .withColumn("row", F.monotonically_increasing_id()))
+    dealt = known.where("linked").select("row", "link", "large", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
+    linked = checkpointed(dealt.where("NOT large"))
     for turn in range(ROUNDS):
         linked = checkpointed(_moved(linked, shards, quota, turn))
+    linked = checkpointed(linked.union(dealt.where("large")))
 
     # Rows of a link stay near each other, so that only links at the quota's edge are cut.
     near = F.when(F.col("large"), F.col("row")).otherwise(F.col("link"))
