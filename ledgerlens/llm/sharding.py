@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.tables import checkpointed, numbered
 
 ROUNDS = 3
+TOGETHER = 1_000  # rows of a group that keep together where a shard runs over
 
 
 def _moved(linked: DataFrame, shards: int, quota: int, turn: int) -> DataFrame:
@@ -27,14 +28,14 @@ def _moved(linked: DataFrame, shards: int, quota: int, turn: int) -> DataFrame:
     chance = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(1_000_000)) / 1_000_000
     other = F.pmod(F.xxhash64("link", F.lit(-turn - 1)), F.lit(shards)).cast("int")
     taken = votes.select("link", F.when(chance < share[F.col("wanted")], F.col("wanted")).otherwise(other).alias("shard"))
-    return linked.drop("shard").join(taken, "link").select("row", "link", "large", "shard")
+    return linked.drop("shard").join(taken, "link").select("row", "link", "members", "shard")
 
 
 def balanced_shards(rows: DataFrame, shards: int = 16) -> DataFrame:
     """Add shard (from 0) and slot (gapless from 0 in each shard) to rows with a ``link`` column.
 
     Rows with equal ``link`` are linked; a null links with nothing.  Shards differ by at most
-    one row.  ``rows`` may repeat; ``row``, ``large``, ``linked``, ``shard`` and ``slot`` must not be among its columns.
+    one row.  ``rows`` may repeat; ``row``, ``members``, ``large``, ``shard`` and ``slot`` must not be among its columns.
     """
     columns = rows.columns
     total = rows.count()
@@ -43,18 +44,18 @@ def balanced_shards(rows: DataFrame, shards: int = 16) -> DataFrame:
     # Groups beyond a shard's quota, fewer than there are shards, stay as dealt, so no task has to join one of them.
     large = F.coalesce(F.col("link").isin([r["link"] for r in groups.where(F.col("_members") > quota).collect()]), F.lit(False))
     marked = rows.withColumn("large", large)
-    joined = marked.where("link IS NOT NULL AND NOT large").join(groups.select("link", F.lit(True).alias("linked")), "link", "left")
-    others = marked.where("link IS NULL OR large").withColumn("linked", F.col("large"))
-    known = checkpointed(joined.select(*columns, "large", "linked").union(others.select(*columns, "large", "linked"))
+    joined = marked.where("link IS NOT NULL AND NOT large").join(groups.select("link", F.col("_members").alias("members")), "link", "left")
+    others = marked.where("link IS NULL OR large").withColumn("members", F.when(F.col("large"), F.lit(total)))
+    known = checkpointed(joined.select(*columns, "large", "members").union(others.select(*columns, "large", "members"))
                          .withColumn("row", F.monotonically_increasing_id()))
-    dealt = known.where("linked").select("row", "link", "large", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
-    linked = checkpointed(dealt.where("NOT large"))
+    dealt = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")
+    linked = checkpointed(known.where("members IS NOT NULL AND NOT large").select("row", "link", "members", dealt))
     for turn in range(ROUNDS):
         linked = checkpointed(_moved(linked, shards, quota, turn))
-    linked = checkpointed(linked.union(dealt.where("large")))
+    linked = checkpointed(linked.union(known.where("large").select("row", "link", "members", dealt)))
 
     # Rows of a link stay near each other, so that only links at the quota's edge are cut.
-    near = F.when(F.col("large"), F.col("row")).otherwise(F.col("link"))
+    near = F.xxhash64("link", F.pmod(F.xxhash64("row"), F.ceil(F.col("members") / TOGETHER)))
     placed = checkpointed(numbered(linked, ["shard"], ["link", "row"], "place", near))
     room = F.lit(total // shards) + F.when(F.col("shard") < total % shards, 1).otherwise(0)
     settled = checkpointed(placed.where(F.col("place") < room).select("row", "shard", F.col("place").alias("slot")))
