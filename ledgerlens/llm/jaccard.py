@@ -41,7 +41,8 @@ CROWD = 8  # sets under one key from which on a central set is compared first
 TOKENS_COUNTED_AT_ONCE = 4_000_000
 _SUMMARIES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
                         ("shingle", pa.int64()), ("copies", pa.int64()), ("sketch", pa.binary())])
-_INDEX = pa.schema([("key", pa.int64()), ("set_id", pa.int64()), ("size", pa.int64()), ("rare", pa.int64())])
+# ``extent`` holds a set's size in its upper half and the number of its rare shingles in the lower one.
+_INDEX = pa.schema([("key", pa.int64()), ("set_id", pa.int64()), ("extent", pa.int64())])
 _MEETINGS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("shared", pa.int64()), ("needed", pa.int64()),
                        ("key", pa.int64())])
 _SETS_FILTER_BITS = 1 << 23
@@ -143,7 +144,7 @@ def _index(frequent: Broadcast) -> callable:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, seen = frequent.value, set()
         for batch in batches:
-            keys, ids, sizes, rares = [], [], [], []
+            keys, ids, extents = [], [], []
             for tokens in shingle_sets(batch.column(0)):
                 if len(tokens) and (own := set_id(tokens)) not in seen:
                     if len(seen) > 200_000:
@@ -152,11 +153,10 @@ def _index(frequent: Broadcast) -> callable:
                     found, rare = _index_keys(tokens, often)
                     keys.append(found)
                     ids.append(own)
-                    sizes.append(len(tokens))
-                    rares.append(rare)
+                    extents.append(len(tokens) << 32 | rare)
             if keys:
                 each = [len(k) for k in keys]
-                yield _batch(_INDEX, np.concatenate(keys).view(np.int64), *(np.repeat(x, each) for x in (ids, sizes, rares)))
+                yield _batch(_INDEX, np.concatenate(keys).view(np.int64), *(np.repeat(x, each) for x in (ids, extents)))
     return index
 
 
@@ -206,7 +206,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of sets to compare; a crowded key gives pairs with a central set, and its members."""
     for rows in _runs(batches):
         rows = _distinct(rows)
-        key, sets, size, rare = (rows[n] for n in ("key", "set_id", "size", "rare"))
+        key, sets, size, rare = rows["key"], rows["set_id"], rows["extent"] >> 32, rows["extent"] & 0xFFFFFFFF
         starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
         each = np.diff(np.r_[starts, len(key)])
         crowded = np.repeat(each > CROWD, each)
