@@ -57,6 +57,19 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert sharding.document_shards(docs.limit(0)).count() == 0
 
 
+def test_large_groups_fill_few_shards(spark):
+    texts = ["hot"] * 280 + ["warm"] * 240 + [f"copy {i // 3}" for i in range(3480)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.document_shards(docs).collect()
+    assert sorted(Counter(row["shard"] for row in rows).values()) == [250] * 16
+    assert len({(row["shard"], row["slot"]) for row in rows}) == 4000 and max(row["slot"] for row in rows) == 249
+    held = {}
+    for row in rows:
+        held.setdefault(texts[row["doc_id"]], Counter())[row["shard"]] += 1
+    assert sorted(held["hot"].values()) == [30, 250] and list(held["warm"].values()) == [240]
+    assert sum(len(held[f"copy {i}"]) > 1 for i in range(1160)) <= 32
+
+
 def test_licence_families_and_ordinary_text(spark):
     ordinary = "\n".join(f"The number of people in town {i} rose to {i * 7} last year." for i in range(300))
     texts = ["Intro line.\nReleased under the MIT License.\nMore text", "Licensed under CC BY-NC 4.0.", None, "", ordinary,
