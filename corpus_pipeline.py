@@ -29,14 +29,18 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group, and one row of repeated rows.
 
-    Documents without words and rows without doc_id all stay.
+    Documents without words and rows without doc_id all stay.  Different texts under one doc_id
+    are different documents.
     """
-    groups = checkpointed(jaccard.similar_documents(docs).where("doc_id IS NOT NULL"))
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = docs.join(copies.union(repeated), "doc_id", "left_anti")
-    one_of_each = (docs.join(repeated.join(copies, "doc_id", "left_anti"), "doc_id", "left_semi")
-                   .dropDuplicates(["doc_id", "text"]))
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = checkpointed(jaccard.similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"))
+                          .where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_key"), "component_id").count())
+    ids = keyed.where("_key IS NOT NULL").select("_key", "doc_id").distinct()
+    first = groups.join(ids, "_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first"))
+    copies = checkpointed(groups.join(first.select("first._key"), "_key", "left_anti").select("_key"))
+    repeated = groups.where("count > 1").select("_key")
+    single = keyed.join(copies.union(repeated), "_key", "left_anti")
+    one_of_each = keyed.join(repeated.join(copies, "_key", "left_anti"), "_key", "left_semi").dropDuplicates(["_key"])
     return single.select(*docs.columns).union(one_of_each.select(*docs.columns))
 
 
