@@ -97,6 +97,34 @@ def _find(items: Broadcast) -> callable:
     return find
 
 
+def _blocks(items: DataFrame) -> Iterator[Broadcast]:
+    """(item_id, normalized text) of all items, sent to the executors in blocks of a bounded size."""
+    chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    blocks = -(-chars // BLOCK_CHARS)
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield items.sparkSession.sparkContext.broadcast([(r["item_id"], normalized(r["text"])) for r in rows])
+
+
+def _holds_any(items: Broadcast) -> callable:
+    def holds_any(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        finder = ItemFinder(items.value)
+        for texts in batches:
+            yield pd.Series([bool(finder.find(normalized(text))) for text in texts.fillna("")], dtype=bool)
+    return holds_any
+
+
+def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text holds no item, whatever ids rows and items have or lack.
+
+    Items without words match nothing, and null texts hold none.
+    """
+    items = benchmark.where("text RLIKE '\\\\S'").select(F.lit(0).alias("item_id"), "text").distinct()
+    for some in _blocks(items):
+        docs = docs.where(~F.pandas_udf(_holds_any(some), "boolean")("text"))
+    return docs
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id and edits for every item that a document holds.
 
@@ -105,16 +133,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.where("text RLIKE '\\\\S' AND item_id IS NOT NULL").select(
         F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    blocks = -(-chars // BLOCK_CHARS)
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, item_id long, edits int"
-    found = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        some = docs.sparkSession.sparkContext.broadcast([(r["item_id"], normalized(r["text"])) for r in rows])
-        found.append(texts.mapInPandas(_find(some), schema))
+    found = [texts.mapInPandas(_find(some), schema) for some in _blocks(items)]
     if not found:
         return docs.sparkSession.createDataFrame([], schema)
     return reduce(DataFrame.union, found)

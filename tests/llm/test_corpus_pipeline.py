@@ -14,3 +14,11 @@ def test_near_copies_go_and_other_texts_under_their_id_stay(spark):
             (9, None, 0), (None, copy, 0), (None, copy, 0)]
     kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[:1] + rows[2:4] + rows[5:], key=str)
+
+
+def test_benchmark_items_go_whatever_the_row_id(spark, scratch_dir):
+    item = "Which of the seven bridges was closed first, and in which year did it open again?"
+    spark.createDataFrame([(1, item), (2, " ")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(1, f"Question: {item} Answer", 0), (None, f"See: {item}", 0), (1, "An ordinary text.", 0), (None, None, 0), (3, "", 0)]
+    kept = corpus_pipeline.without_benchmark(spark, spark.createDataFrame(rows, SCHEMA), scratch_dir)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[2:], key=str)
