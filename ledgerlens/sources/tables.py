@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.sources import schemas
@@ -17,6 +18,19 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(source_dir, name))
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that jobs write, or an empty one before the first write.
+
+    Only a missing folder counts as "nothing written yet"; any other trouble is an error.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_regions(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "regions")
 
