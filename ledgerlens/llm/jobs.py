@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (decontamination, jaccard, licences, neighbours, packing, secret_scan, sharding,
-                            toxicity)
+from ledgerlens.llm import (decontamination, filter_audit, jaccard, licences, line_dedup, neighbours, packing, secret_scan,
+                            sharding, toxicity, whitening)
+from ledgerlens.llm.tables import shared_folder
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -78,3 +80,23 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = toxicity.toxicity_scores(docs, toxicity_model(spark, source_dir))
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All valid vectors on the first four principal components, scaled to variance 1."""
+    whitened = whitening.whitened_vectors(_table(spark, source_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def filter_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove per source, in every order of running them."""
+    cells = filter_audit.failure_cells(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+    return filter_audit.order_steps(cells)
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many lines each document loses because ten documents or more share them, and a digest of the rest."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    index = line_dedup.LineIndex(spark, f"{shared_folder(spark)}/lines-{uuid.uuid4().hex}")
+    index.add(docs)
+    return index.cleaned(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
