@@ -2,7 +2,8 @@
 
 Words are runs of characters between white space after lower-casing A-Z.  A text's set holds
 its distinct five-word shingles; a text with fewer words has its whole word sequence as one
-shingle, and a text without words has none.  Shingles are 64-bit hashes.
+shingle, and a text without words has none.  Shingles are 64-bit hashes.  Texts are hashed in
+blocks of bounded size, a long text in several that share the words around each cut.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 WORDS = 5
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 18  # hashing takes about 60 times as much memory
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse among 64-bit numbers
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -57,6 +58,40 @@ def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return mixed((sums[stops] - sums[starts]) * down[starts]), np.searchsorted(starts, bounds)
 
 
+def _rolled(words: np.ndarray) -> np.ndarray:
+    """The hash of the shingle that starts at each word, where there is a full one."""
+    full = max(0, len(words) - WORDS + 1)
+    grams = np.zeros(full, dtype=np.uint64)
+    for k in range(WORDS if full else 0):
+        grams = grams * _STEP + words[k:k + full]
+    return mixed(grams)
+
+
+def _distinct(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The set of a text from its full shingles or, without any, its few words."""
+    if len(grams):
+        found = np.sort(grams)
+        return found[np.r_[True, found[1:] != found[:-1]]]
+    whole = np.uint64(len(words))
+    for word in words:
+        whole = _joined(whole, word)
+    return np.array([whole] if len(words) else [], dtype=np.uint64)
+
+
+def _long_text(text: np.ndarray) -> np.ndarray:
+    """The shingle set of one text of any length; blocks end between words."""
+    found, words, at = [np.zeros(0, dtype=np.uint64)], np.zeros(0, dtype=np.uint64), 0
+    while at < len(text):
+        end = min(at + BYTES_AT_ONCE, len(text))
+        while end < len(text) and not _SPACE[text[end]]:
+            end += 1
+        new, _ = _word_hashes(text[at:end], np.array([0, end - at]))
+        words = np.concatenate([words[1 - WORDS:], new])
+        found.append(np.unique(_rolled(words)))
+        at = end
+    return _distinct(np.concatenate(found), words)
+
+
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of every text in turn; null counts as empty."""
     column = column.cast(pa.large_string()).fill_null("")
@@ -64,26 +99,15 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
     at = 0
     while at < len(column):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BYTES_AT_ONCE, side="right")) - 1)
-        bounds = offsets[at:end + 1] - offsets[at]
-        words, number = _word_hashes(data[offsets[at]:offsets[end]], bounds)
-        grams = np.zeros(len(words), dtype=np.uint64)
-        full = len(words) - WORDS + 1
-        if full > 0:
-            for k in range(WORDS):
-                grams[:full] = grams[:full] * _STEP + words[k:k + full]
-            grams[:full] = mixed(grams[:full])
+        end = int(np.searchsorted(offsets, offsets[at] + BYTES_AT_ONCE, side="right")) - 1
+        if end <= at:
+            yield _long_text(data[offsets[at]:offsets[at + 1]])
+            at += 1
+            continue
+        words, number = _word_hashes(data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at])
+        grams = _rolled(words)
         for a, b in zip(number[:-1].tolist(), number[1:].tolist()):
-            if b - a >= WORDS:
-                found = np.sort(grams[a:b - WORDS + 1])
-                yield found[np.r_[True, found[1:] != found[:-1]]]
-            elif b > a:
-                whole = np.uint64(b - a)
-                for word in words[a:b]:
-                    whole = _joined(whole, word)
-                yield np.array([whole], dtype=np.uint64)
-            else:
-                yield np.zeros(0, dtype=np.uint64)
+            yield _distinct(grams[a:max(a, b - WORDS + 1)], words[a:b])
         at = end
 
 

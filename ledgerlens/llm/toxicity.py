@@ -27,6 +27,7 @@ LABELLED_TEXTS = 20_000  # bound on the labelled texts that the lexicon and the
 LEAST_TEXTS = 3  # texts that a term must occur in
 LEAST_SHARE = 0.95  # share of toxic ones among them
 SHORTEST, LONGEST = 4, 16
+WORDS_KEPT = 100_000  # whose strength is remembered
 WINDOW = 12  # words on each side of a hit
 REPORTING = {"said", "says", "called", "wrote", "quote", "quoted", "quotes", "word", "term", "insult", "slur",
              "sagte", "schrieb", "dit", "écrit", "dijo", "escribió"}
@@ -131,7 +132,7 @@ class Scorer:
         text = text.lower()
         words = set(text.split())
         known, hits = self.known, False
-        if len(known) > 500_000:
+        if len(known) > WORDS_KEPT:
             known.clear()
         for word in words:
             strength = known.get(word)
