@@ -11,7 +11,7 @@ monthly measure is an aggregate of customer-days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
@@ -159,13 +159,16 @@ def month_history(months: DataFrame, daily_rate: str = "0.000164") -> DataFrame:
     )
     with_avg = with_cum.withColumn("avg_balance", rounded_quotient("cum_balance_sum", "cum_txn_count", 4, 30))
     adb = truncated_quotient(F.col("cum_balance_days"), F.col("period_days"))
-    interest = F.round(
-        F.col("avg_daily_balance").cast("decimal(20,0)") * F.col("period_days").cast("decimal(20,0)")
-        * F.lit(daily_rate).cast(_rate_type(daily_rate)), 2).cast("decimal(38,2)")
     return (with_avg
             .withColumn("prev_avg_balance", F.lag("avg_balance").over(by_month))
             .withColumn("avg_daily_balance", adb)
-            .withColumn("interest", interest))
+            .withColumn("interest", simple_interest("avg_daily_balance", "period_days", daily_rate)))
+
+
+def simple_interest(balance: str, days: str, daily_rate: str) -> Column:
+    """Balance x days x rate, computed exactly, rounded half away from zero to cents."""
+    product = F.col(balance).cast("decimal(20,0)") * F.col(days).cast("decimal(20,0)")
+    return F.round(product * F.lit(daily_rate).cast(_rate_type(daily_rate)), 2).cast("decimal(38,2)")
 
 
 def _rate_type(rate: str) -> str:

@@ -37,7 +37,7 @@ def _month_start_range(first: Column, last: Column) -> Column:
     return F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
 
 
-def _segment_months(segments: DataFrame) -> DataFrame:
+def segment_months(segments: DataFrame) -> DataFrame:
     """Segments split at month ends: one row per segment and month it touches, with ``days``."""
     per_month = segments.select("*", F.explode(_month_start_range(F.col("seg_start"), F.col("seg_end")))
                                 .alias("month_start"))
@@ -124,7 +124,7 @@ def trailing_30day_avg_balance(ledger: DataFrame, window_days: int = 30) -> Data
 def overdraft_days_per_month(ledger: DataFrame) -> DataFrame:
     """Per customer and calendar month: days ending below zero and the month's lowest end-of-day balance."""
     segments = balance_segments(customer_days(ledger), ledger_last_date(ledger))
-    parts = _segment_months(segments)
+    parts = segment_months(segments)
     agg = parts.groupBy("customer_id", "year", "month").agg(
         F.sum(F.when(F.col("balance") < 0, F.col("days")).otherwise(0)).cast("int").alias("negative_days"),
         F.min("balance").alias("min_balance"))
@@ -136,7 +136,7 @@ def overdraft_days_per_month(ledger: DataFrame) -> DataFrame:
 def daily_interest_accrual(ledger: DataFrame, annual_rate: float = ANNUAL_RATE) -> DataFrame:
     """Simple interest on every day's end-of-day balance at ``annual_rate / 365``, per customer and month."""
     segments = balance_segments(customer_days(ledger), ledger_last_date(ledger))
-    parts = _segment_months(segments)
+    parts = segment_months(segments)
     agg = parts.groupBy("customer_id", "year", "month").agg(
         F.sum("days").cast("int").alias("days"),
         F.sum(F.col("balance").cast("decimal(38,0)") * F.col("days")).alias("balance_days"))

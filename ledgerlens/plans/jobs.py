@@ -13,18 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import (
     activity,
+    ageing,
     allocation,
     assignments,
     balances,
     calendar,
     interest,
     monthly,
+    movements,
     quality,
     regional,
+    risk,
+    segments,
+    statements,
+    storage,
 )
 from ledgerlens.sources.ledger import quarantined_rows, read_ledger
-from ledgerlens.sources.stays import quarantined_stays, read_stays
-from ledgerlens.sources.tables import read_customer_nodes, read_customer_transactions, read_regions
+from ledgerlens.sources.stays import clean_stays, quarantined_stays, read_stays
+from ledgerlens.sources.tables import (
+    read_customer_nodes,
+    read_customer_transactions,
+    read_mobile_customer_nodes,
+    read_regions,
+)
 
 
 # --- node assignments -------------------------------------------------------
@@ -339,3 +350,37 @@ def regional_closing_balances(spark: SparkSession, source_dir: str) -> DataFrame
 def regional_monthly_interest(spark: SparkSession, source_dir: str) -> DataFrame:
     return regional.regional_monthly_interest(read_ledger(spark, source_dir), read_stays(spark, source_dir),
                                               read_regions(spark, source_dir))
+
+
+# --- planning and corrections -----------------------------------------------------------
+
+def node_storage_peaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return storage.node_storage_peaks(read_ledger(spark, source_dir), read_stays(spark, source_dir))
+
+
+def region_transfer_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movements.region_transfer_flows(clean_stays(read_mobile_customer_nodes(spark, source_dir)))
+
+
+def reallocation_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movements.reallocation_survival(read_stays(spark, source_dir))
+
+
+def month_end_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statements.month_end_restatements(read_ledger(spark, source_dir))
+
+
+def deposit_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ageing.deposit_ageing(read_ledger(spark, source_dir))
+
+
+def customer_month_interest_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return interest.customer_month_interest_calendar(read_ledger(spark, source_dir))
+
+
+def overdraft_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.overdraft_risk(read_ledger(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.customer_segments(read_ledger(spark, source_dir))

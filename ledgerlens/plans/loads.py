@@ -20,14 +20,16 @@ from ledgerlens.operators import (
     assignments,
     balances,
     calendar,
+    distinct_customers,
     interest,
     monthly,
     quality,
     regional,
     reports,
+    statements,
 )
 from ledgerlens.session import dataset_path
-from ledgerlens.sources import incremental
+from ledgerlens.sources import incremental, published
 from ledgerlens.sources import ledger as ledger_source
 from ledgerlens.sources import stays as stay_source
 from ledgerlens.sources.ledger import read_ledger
@@ -99,6 +101,38 @@ def customer_month_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_customer_month_summary(spark, path)
 
 
+# --- tables that later sessions read ---------------------------------------------
+
+def ledger_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the clean ledger and account for every delivered row per arrival day."""
+    raw, root = read_customer_transactions(spark, source_dir), dataset_path(spark, source_dir, "published")
+    published.publish_ledger(spark, raw, root)
+    totals = published.control_totals(raw, published.published_ledger(spark, root), published.published_quarantine(spark, root))
+    written = _write_report(spark, totals, dataset_path(spark, source_dir, "ledger_control_totals"))
+    published.check_totals(written)
+    return written
+
+
+def customer_month_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write account statements partitioned by month, so that one month is read alone."""
+    path = dataset_path(spark, source_dir, "customer_month_statements")
+    rows = statements.customer_month_statements(read_ledger(spark, source_dir))
+    (rows.hint("rebalance", "year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month").parquet(path))
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def daily_customer_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write one sketch of the active customers per day; any range of days is answered from them."""
+    summaries = distinct_customers.daily_summaries(read_ledger(spark, source_dir))
+    return _write_report(spark, summaries, dataset_path(spark, source_dir, "daily_customer_summaries"))
+
+
+def rolling_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct customers in the 30 days up to each day, from stored summaries."""
+    return distinct_customers.rolling_distinct_customers(daily_customer_summaries(spark, source_dir))
+
+
 # --- reports --------------------------------------------------------------------
 
 def _write_report(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:

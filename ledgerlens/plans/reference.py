@@ -10,20 +10,25 @@ from types import ModuleType
 
 from ledgerlens.operators import (
     activity,
+    ageing,
     allocation,
     assignments,
     balances,
     calendar,
     interest,
     monthly,
+    movements,
     quality,
     regional,
     reports,
+    statements,
+    storage,
 )
-from ledgerlens.sources import incremental, ledger, stays
+from ledgerlens.sources import incremental, ledger, published, stays
 
-MODULES: tuple[ModuleType, ...] = (activity, allocation, assignments, balances, calendar, interest, monthly,
-                                   quality, regional, reports, ledger, stays, incremental)
+MODULES: tuple[ModuleType, ...] = (activity, ageing, allocation, assignments, balances, calendar, interest, monthly,
+                                   movements, quality, regional, reports, statements, storage, ledger, stays,
+                                   incremental, published)
 
 
 def reference_sql() -> dict[str, str]:

@@ -27,6 +27,7 @@ CUSTOMER_TRANSACTIONS = T.StructType([
 TABLES = {
     "regions": REGIONS,
     "customer_nodes": CUSTOMER_NODES,
+    "mobile_customer_nodes": CUSTOMER_NODES,  # customers who may change region between stays
     "customer_transactions": CUSTOMER_TRANSACTIONS,
 }
 

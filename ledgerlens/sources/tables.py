@@ -39,5 +39,9 @@ def read_customer_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "customer_nodes")
 
 
+def read_mobile_customer_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "mobile_customer_nodes")
+
+
 def read_customer_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "customer_transactions")

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("regions", "customer_nodes", "customer_transactions")
+TABLES = ("regions", "customer_nodes", "mobile_customer_nodes", "customer_transactions")
 
 
 def _norm(v):
@@ -29,6 +29,10 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, bool):
         return v
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, int):
         return v
     return v

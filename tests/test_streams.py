@@ -116,3 +116,25 @@ def test_a_row_from_the_future_closes_no_other_day(spark, scratch_dir):
     streams.stream_daily_ledger_totals(spark, arrivals, root, lateness_days=3)
     final = spark.read.parquet(f"{root}/daily_totals_within_3_days/final")
     assert sorted(r.txn_date for r in final.collect()) == [first, second]
+
+
+def test_overdraft_alerts_are_the_same_for_any_batches(spark, scratch_dir):
+    raw = read_customer_transactions(spark, os.path.join(data_root(), "odd"))
+    days = default_cutoffs(raw)
+    known, expected = {}, set()
+    for row in clean_ledger(raw).orderBy("loaded_at", "txn_id").collect():
+        before = known.get(row.customer_id, 0)
+        sign = -1 if row.txn_type in ("purchase", "withdrawal") else 1
+        known[row.customer_id] = after = before + sign * row.txn_amount
+        if before >= 0 > after:
+            expected.add((row.txn_id, row.customer_id, row.txn_date, row.loaded_at, after))
+    for name, step, files_per_batch in (("few", 150, None), ("many", 70, 1)):
+        arrivals, root = f"{scratch_dir}/{name}/arrivals", f"{scratch_dir}/{name}/out"
+        bounds = [days[0] - DAY_US, *days[step::step], days[-1]]
+        half = len(bounds) // 2
+        for part in (bounds[:half + 1], bounds[half:]):  # the stream stops in between
+            for low, high in zip(part, part[1:]):
+                _arrive(raw, arrivals, low, high)
+            alerts = streams.stream_overdraft_alerts(spark, arrivals, root, files_per_batch)
+        found = [tuple(row) for row in alerts.collect()]
+        assert len(found) == len(expected) and set(found) == expected
