@@ -20,9 +20,9 @@ from ledgerlens.operators.balances import customer_days, customer_months
 ANNUAL_RATE = 0.06
 
 
-def ledger_last_date(ledger: DataFrame) -> Column:
-    """The latest ``txn_date`` of the whole ledger, as a scalar subquery."""
-    return ledger.agg(F.max("txn_date")).scalar()
+def ledger_last_date(ledger: DataFrame, known: Column | None = None) -> Column:
+    """The latest ``txn_date`` of the whole ledger as a scalar subquery, unless the caller knows it."""
+    return ledger.agg(F.max("txn_date")).scalar() if known is None else known
 
 
 def balance_segments(days: DataFrame, last_date: Column) -> DataFrame:
@@ -48,19 +48,20 @@ def segment_months(segments: DataFrame) -> DataFrame:
                             (F.datediff(hi, lo) + 1).alias("days"))
 
 
-def daily_balance_snapshot(ledger: DataFrame) -> DataFrame:
+def daily_balance_snapshot(ledger: DataFrame, last_date: Column | None = None) -> DataFrame:
     """One end-of-day balance per customer and calendar day, from the first active day to the ledger's end."""
-    segments = balance_segments(customer_days(ledger), ledger_last_date(ledger))
+    segments = balance_segments(customer_days(ledger), ledger_last_date(ledger, last_date))
     exploded = segments.select("customer_id", "seg_start", "balance", "n",
                                F.explode(F.sequence("seg_start", "seg_end")).alias("day"))
     txn_count = F.when(F.col("day") == F.col("seg_start"), F.col("n")).otherwise(F.lit(0)).cast("long")
     return exploded.select("customer_id", "day", "balance", txn_count.alias("txn_count"))
 
 
-def closing_balance_calendar(ledger: DataFrame) -> DataFrame:
+def closing_balance_calendar(ledger: DataFrame, last_date: Column | None = None) -> DataFrame:
     """Closing balance for every calendar month from the customer's first active month to the ledger's last."""
     months = customer_months(customer_days(ledger)).withColumn("idx", month_index())
-    last_idx = ledger.agg(F.max(month_index(F.year("txn_date"), F.month("txn_date")))).scalar()
+    last_date = ledger_last_date(ledger, last_date)
+    last_idx = month_index(F.year(last_date), F.month(last_date))
     by_month = Window.partitionBy("customer_id").orderBy("idx")
     upto = F.coalesce(F.lead("idx").over(by_month) - 1, last_idx)
     spans = months.select("customer_id", "idx", "closing_balance", upto.alias("upto"))
@@ -74,13 +75,13 @@ def closing_balance_calendar(ledger: DataFrame) -> DataFrame:
                       "closing_balance", "active")
 
 
-def growth_share_per_customer(ledger: DataFrame, threshold: str = "0.05") -> DataFrame:
+def growth_share_per_customer(ledger: DataFrame, threshold: str = "0.05", last_date: Column | None = None) -> DataFrame:
     """Per month, the share of customers whose close grew by more than ``threshold`` over the previous month.
 
     Customers are counted once per calendar month; a customer-month is
     eligible when the previous calendar month has a non-zero close.
     """
-    cal = closing_balance_calendar(ledger)
+    cal = closing_balance_calendar(ledger, last_date)
     by_month = Window.partitionBy("customer_id").orderBy("year", "month")
     prev = F.lag("closing_balance").over(by_month)
     with_prev = cal.select("year", "month", "month_name", "closing_balance", prev.alias("prev"))
@@ -92,7 +93,7 @@ def growth_share_per_customer(ledger: DataFrame, threshold: str = "0.05") -> Dat
                       rounded_quotient(F.col("grew") * 100, F.col("eligible"), 2, 10).alias("pct"))
 
 
-def trailing_30day_avg_balance(ledger: DataFrame, window_days: int = 30) -> DataFrame:
+def trailing_30day_avg_balance(ledger: DataFrame, window_days: int = 30, last_date: Column | None = None) -> DataFrame:
     """Mean end-of-day balance over the ``window_days`` days before each calendar month starts.
 
     A segment ``[a, b]`` overlaps the window ``[M - 30, M - 1]`` of a month
@@ -100,7 +101,7 @@ def trailing_30day_avg_balance(ledger: DataFrame, window_days: int = 30) -> Data
     is paired only with those months; days before the customer's first
     active day belong to no segment and do not count.
     """
-    last_date = ledger_last_date(ledger)
+    last_date = ledger_last_date(ledger, last_date)
     segments = balance_segments(customer_days(ledger), last_date)
     after = F.date_add("seg_start", 1)
     first_m = F.when(F.dayofmonth(after) == 1, after).otherwise(F.add_months(F.trunc(after, "month"), 1))
@@ -121,9 +122,9 @@ def trailing_30day_avg_balance(ledger: DataFrame, window_days: int = 30) -> Data
                       F.date_format("m", "MMMM").alias("month_name"), avg.alias("avg_balance_30d"))
 
 
-def overdraft_days_per_month(ledger: DataFrame) -> DataFrame:
+def overdraft_days_per_month(ledger: DataFrame, last_date: Column | None = None) -> DataFrame:
     """Per customer and calendar month: days ending below zero and the month's lowest end-of-day balance."""
-    segments = balance_segments(customer_days(ledger), ledger_last_date(ledger))
+    segments = balance_segments(customer_days(ledger), ledger_last_date(ledger, last_date))
     parts = segment_months(segments)
     agg = parts.groupBy("customer_id", "year", "month").agg(
         F.sum(F.when(F.col("balance") < 0, F.col("days")).otherwise(0)).cast("int").alias("negative_days"),
@@ -133,9 +134,9 @@ def overdraft_days_per_month(ledger: DataFrame) -> DataFrame:
         "negative_days", "min_balance")
 
 
-def daily_interest_accrual(ledger: DataFrame, annual_rate: float = ANNUAL_RATE) -> DataFrame:
+def daily_interest_accrual(ledger: DataFrame, annual_rate: float = ANNUAL_RATE, last_date: Column | None = None) -> DataFrame:
     """Simple interest on every day's end-of-day balance at ``annual_rate / 365``, per customer and month."""
-    segments = balance_segments(customer_days(ledger), ledger_last_date(ledger))
+    segments = balance_segments(customer_days(ledger), ledger_last_date(ledger, last_date))
     parts = segment_months(segments)
     agg = parts.groupBy("customer_id", "year", "month").agg(
         F.sum("days").cast("int").alias("days"),
@@ -145,7 +146,7 @@ def daily_interest_accrual(ledger: DataFrame, annual_rate: float = ANNUAL_RATE)
                       "days", interest.alias("interest"))
 
 
-def compounded_interest_balance(ledger: DataFrame, annual_rate: float = ANNUAL_RATE) -> DataFrame:
+def compounded_interest_balance(ledger: DataFrame, annual_rate: float = ANNUAL_RATE, last_date: Column | None = None) -> DataFrame:
     """Balance when positive balances earn daily interest that is added back, day after day.
 
     Between active days the balance only compounds, so a stretch of ``k``
@@ -158,7 +159,7 @@ def compounded_interest_balance(ledger: DataFrame, annual_rate: float = ANNUAL_R
     # The ledger-wide last day enters as a column: subqueries may not sit inside a lambda.
     per_customer = days.groupBy("customer_id").agg(
         F.array_sort(F.collect_list(F.struct("txn_date", F.col("net").cast("double").alias("net"))))
-        .alias("days")).withColumn("last_date", ledger_last_date(ledger))
+        .alias("days")).withColumn("last_date", ledger_last_date(ledger, last_date))
     last_date = F.col("last_date")
     growth = F.lit(1.0 + r)
 
@@ -205,9 +206,9 @@ def negative_balance_episodes(ledger: DataFrame) -> DataFrame:
                        F.datediff("end_date", "start_date").alias("days"), "min_balance")
 
 
-def dormant_customers(ledger: DataFrame, idle_days: int = 30) -> DataFrame:
+def dormant_customers(ledger: DataFrame, idle_days: int = 30, last_date: Column | None = None) -> DataFrame:
     """Customers whose latest transaction is more than ``idle_days`` before the ledger's last day."""
-    last_date = ledger_last_date(ledger)
+    last_date = ledger_last_date(ledger, last_date)
     per_customer = customer_days(ledger).groupBy("customer_id").agg(
         F.max("txn_date").alias("last_txn_date"), F.sum("net").alias("final_balance"))
     idle = F.datediff(last_date, "last_txn_date")
@@ -228,12 +229,12 @@ def customer_lifetime_stats(ledger: DataFrame) -> DataFrame:
     ).withColumn("final_balance", F.col("credit_total") - F.col("debit_total"))
 
 
-def monthly_allocation_calendar(ledger: DataFrame) -> DataFrame:
+def monthly_allocation_calendar(ledger: DataFrame, last_date: Column | None = None) -> DataFrame:
     """Allocation per policy with each customer counted once per calendar month."""
-    cal = closing_balance_calendar(ledger)
+    cal = closing_balance_calendar(ledger, last_date)
     by_month = Window.partitionBy("customer_id").orderBy("year", "month")
     cal = cal.withColumn("prev_close", F.lag("closing_balance").over(by_month))
-    trailing = trailing_30day_avg_balance(ledger).select("customer_id", "year", "month", "avg_balance_30d")
+    trailing = trailing_30day_avg_balance(ledger, last_date=last_date).select("customer_id", "year", "month", "avg_balance_30d")
     both = cal.join(trailing, ["customer_id", "year", "month"], "left")
     agg = both.groupBy("year", "month", "month_name").agg(
         F.count(F.lit(1)).alias("customers"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_index
-from ledgerlens.operators.calendar import closing_balance_calendar
+from ledgerlens.operators.calendar import closing_balance_calendar, ledger_last_date
 
 RECENT = 3  # months
 FEATURES = ["balance", "negative", "change", "recent_change", "months_covered", "negative_share", "recent_activity"]
@@ -28,7 +28,7 @@ def _log(amount: Column) -> Column:
     return F.signum(amount) * F.log1p(F.abs(amount))
 
 
-def month_features(ledger: DataFrame) -> DataFrame:
+def month_features(ledger: DataFrame, last_date: Column | None = None) -> DataFrame:
     """Features per customer and calendar month, and ``label``: whether the next one closes below zero.
 
     The label is null before a month in which the whole ledger has no transactions, as nothing can
@@ -37,7 +37,7 @@ def month_features(ledger: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("customer_id").orderBy("at")
     recent, so_far = by_month.rowsBetween(1 - RECENT, 0), by_month.rowsBetween(Window.unboundedPreceding, 0)
     balance = F.col("closing_balance").cast("double")
-    months = closing_balance_calendar(ledger).withColumn("at", month_index())
+    months = closing_balance_calendar(ledger, last_date).withColumn("at", month_index())
     change = balance - F.coalesce(F.lag(balance).over(by_month), F.lit(0.0))
     months = months.withColumn("monthly", change)
     negative = (balance < 0).cast("double")
@@ -69,15 +69,16 @@ def ranking_quality(months: DataFrame, last_known: int) -> tuple[float, float]:
     return tuple(BinaryClassificationEvaluator(rawPredictionCol=c).evaluate(later) for c in ("rawPrediction", "negative"))
 
 
-def overdraft_risk(ledger: DataFrame) -> DataFrame:
+def overdraft_risk(ledger: DataFrame, last_date: Column | None = None) -> DataFrame:
     """Every customer's risk for the month after the ledger's last one, and the balance it starts from.
 
     Without two months to learn from there are no rows.
     """
-    months = month_features(ledger)
+    months = month_features(ledger, last_date)
     if months.where("label IS NOT NULL").isEmpty():
         return ledger.sparkSession.createDataFrame([], SCORES)
-    last = ledger.agg(F.max(month_index(F.year("txn_date"), F.month("txn_date")))).scalar()
+    last_date = ledger_last_date(ledger, last_date)
+    last = month_index(F.year(last_date), F.month(last_date))
     scored = train(months).transform(months.where(F.col("at") == last))
     coming = F.col("at") + 1
     return scored.select("customer_id", F.floor(coming / 12).cast("int").alias("year"), (coming % 12 + 1).cast("int").alias("month"),

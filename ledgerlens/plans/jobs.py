@@ -9,7 +9,7 @@ the raw tables exactly as the load jobs derive them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerlens.operators import (
     activity,
@@ -28,8 +28,8 @@ from ledgerlens.operators import (
     statements,
     storage,
 )
-from ledgerlens.sources.ledger import quarantined_rows, read_ledger
-from ledgerlens.sources.stays import clean_stays, quarantined_stays, read_stays
+from ledgerlens.sources.ledger import quarantined_rows, read_deliveries, read_ledger
+from ledgerlens.sources.stays import clean_stays, quarantined_stays, read_delivered_stays, read_stays
 from ledgerlens.sources.tables import (
     read_customer_nodes,
     read_customer_transactions,
@@ -38,18 +38,23 @@ from ledgerlens.sources.tables import (
 )
 
 
+def last_date(spark: SparkSession, source_dir: str) -> Column:
+    """The ledger's latest date, found without removing repeated deliveries."""
+    return calendar.ledger_last_date(read_deliveries(spark, source_dir))
+
+
 # --- node assignments -------------------------------------------------------
 
 def unique_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return assignments.unique_nodes(read_stays(spark, source_dir))
+    return assignments.unique_nodes(read_delivered_stays(spark, source_dir))
 
 
 def nodes_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return assignments.nodes_per_region(read_stays(spark, source_dir), read_regions(spark, source_dir))
+    return assignments.nodes_per_region(read_delivered_stays(spark, source_dir), read_regions(spark, source_dir))
 
 
 def customers_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return assignments.customers_per_region(read_stays(spark, source_dir), read_regions(spark, source_dir))
+    return assignments.customers_per_region(read_delivered_stays(spark, source_dir), read_regions(spark, source_dir))
 
 
 def closed_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,7 +152,7 @@ def avg_deposits_per_customer(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def depositor_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.depositor_count(read_ledger(spark, source_dir))
+    return activity.depositor_count(read_deliveries(spark, source_dir))
 
 
 def deposit_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,7 +164,7 @@ def deposit_total(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.customer_count(read_ledger(spark, source_dir))
+    return activity.customer_count(read_deliveries(spark, source_dir))
 
 
 def monthly_repeat_depositors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,7 +176,7 @@ def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.distinct_months(read_ledger(spark, source_dir))
+    return activity.distinct_months(read_deliveries(spark, source_dir))
 
 
 # --- balances -----------------------------------------------------------------
@@ -245,31 +250,31 @@ def monthly_interest(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- calendars ------------------------------------------------------------------
 
 def daily_balance_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return calendar.daily_balance_snapshot(read_ledger(spark, source_dir))
+    return calendar.daily_balance_snapshot(read_ledger(spark, source_dir), last_date=last_date(spark, source_dir))
 
 
 def closing_balance_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    return calendar.closing_balance_calendar(read_ledger(spark, source_dir))
+    return calendar.closing_balance_calendar(read_ledger(spark, source_dir), last_date=last_date(spark, source_dir))
 
 
 def growth_share_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return calendar.growth_share_per_customer(read_ledger(spark, source_dir))
+    return calendar.growth_share_per_customer(read_ledger(spark, source_dir), last_date=last_date(spark, source_dir))
 
 
 def trailing_30day_avg_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return calendar.trailing_30day_avg_balance(read_ledger(spark, source_dir))
+    return calendar.trailing_30day_avg_balance(read_ledger(spark, source_dir), last_date=last_date(spark, source_dir))
 
 
 def overdraft_days_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return calendar.overdraft_days_per_month(read_ledger(spark, source_dir))
+    return calendar.overdraft_days_per_month(read_ledger(spark, source_dir), last_date=last_date(spark, source_dir))
 
 
 def daily_interest_accrual(spark: SparkSession, source_dir: str) -> DataFrame:
-    return calendar.daily_interest_accrual(read_ledger(spark, source_dir))
+    return calendar.daily_interest_accrual(read_ledger(spark, source_dir), last_date=last_date(spark, source_dir))
 
 
 def compounded_interest_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return calendar.compounded_interest_balance(read_ledger(spark, source_dir))
+    return calendar.compounded_interest_balance(read_ledger(spark, source_dir), last_date=last_date(spark, source_dir))
 
 
 def negative_balance_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -277,7 +282,7 @@ def negative_balance_episodes(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def dormant_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return calendar.dormant_customers(read_ledger(spark, source_dir))
+    return calendar.dormant_customers(read_ledger(spark, source_dir), last_date=last_date(spark, source_dir))
 
 
 def customer_lifetime_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,13 +290,13 @@ def customer_lifetime_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_allocation_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    return calendar.monthly_allocation_calendar(read_ledger(spark, source_dir))
+    return calendar.monthly_allocation_calendar(read_ledger(spark, source_dir), last_date=last_date(spark, source_dir))
 
 
 # --- monthly distributions, rankings and trends -------------------------------------
 
 def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly.approx_monthly_customers(read_ledger(spark, source_dir))
+    return monthly.approx_monthly_customers(read_deliveries(spark, source_dir))
 
 
 def approx_closing_balance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -340,22 +345,25 @@ def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- regional attribution -------------------------------------------------------------
 
 def txn_region_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return regional.txn_region_attribution(read_ledger(spark, source_dir), read_stays(spark, source_dir))
+    return regional.txn_region_attribution(read_ledger(spark, source_dir), read_stays(spark, source_dir),
+                                           last_date=last_date(spark, source_dir))
 
 
 def regional_closing_balances(spark: SparkSession, source_dir: str) -> DataFrame:
-    return regional.regional_closing_balances(read_ledger(spark, source_dir), read_stays(spark, source_dir))
+    return regional.regional_closing_balances(read_ledger(spark, source_dir), read_stays(spark, source_dir),
+                                              last_date=last_date(spark, source_dir))
 
 
 def regional_monthly_interest(spark: SparkSession, source_dir: str) -> DataFrame:
     return regional.regional_monthly_interest(read_ledger(spark, source_dir), read_stays(spark, source_dir),
-                                              read_regions(spark, source_dir))
+                                              read_regions(spark, source_dir), last_date=last_date(spark, source_dir))
 
 
 # --- planning and corrections -----------------------------------------------------------
 
 def node_storage_peaks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return storage.node_storage_peaks(read_ledger(spark, source_dir), read_stays(spark, source_dir))
+    return storage.node_storage_peaks(read_ledger(spark, source_dir), read_stays(spark, source_dir),
+                                      last_date=last_date(spark, source_dir))
 
 
 def region_transfer_flows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -367,19 +375,19 @@ def reallocation_survival(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def month_end_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
-    return statements.month_end_restatements(read_ledger(spark, source_dir))
+    return statements.month_end_restatements(read_ledger(spark, source_dir), last_date=last_date(spark, source_dir))
 
 
 def deposit_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ageing.deposit_ageing(read_ledger(spark, source_dir))
+    return ageing.deposit_ageing(read_ledger(spark, source_dir), last_date=last_date(spark, source_dir))
 
 
 def customer_month_interest_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    return interest.customer_month_interest_calendar(read_ledger(spark, source_dir))
+    return interest.customer_month_interest_calendar(read_ledger(spark, source_dir), last_date=last_date(spark, source_dir))
 
 
 def overdraft_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return risk.overdraft_risk(read_ledger(spark, source_dir))
+    return risk.overdraft_risk(read_ledger(spark, source_dir), last_date(spark, source_dir))
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:

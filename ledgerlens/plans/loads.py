@@ -10,12 +10,14 @@ it returns is one Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import (
     activity,
+    ageing,
     allocation,
     assignments,
     balances,
@@ -23,10 +25,12 @@ from ledgerlens.operators import (
     distinct_customers,
     interest,
     monthly,
+    movements,
     quality,
     regional,
     reports,
     statements,
+    storage,
 )
 from ledgerlens.session import dataset_path
 from ledgerlens.sources import incremental, published
@@ -183,6 +187,7 @@ STAY_REPORTS: dict[str, StayReport] = {
     "approx_duration_percentiles": assignments.approx_duration_percentiles,
     "assignment_history_check": assignments.assignment_history_check,
     "node_occupancy_daily": assignments.node_occupancy_daily,
+    "reallocation_survival": movements.reallocation_survival,
 }
 
 # Reports over the clean stays and the region lookup.
@@ -196,7 +201,7 @@ REGION_REPORTS: dict[str, RegionReport] = {
     "region_lookup_check": assignments.region_lookup_check,
 }
 
-# Reports over the clean ledger: activity, balances, allocation and interest.
+# Reports over the clean ledger: activity, balances, allocation, interest, calendars and distributions.
 LEDGER_REPORTS: dict[str, LedgerReport] = {
     "txn_type_counts": activity.txn_type_counts,
     "monthly_type_amounts": activity.monthly_type_amounts,
@@ -229,20 +234,47 @@ LEDGER_REPORTS: dict[str, LedgerReport] = {
     "monthly_interest": interest.monthly_interest,
     "daily_interest_accrual": calendar.daily_interest_accrual,
     "compounded_interest_balance": calendar.compounded_interest_balance,
+    "customer_month_interest_calendar": interest.customer_month_interest_calendar,
+    "daily_balance_snapshot": calendar.daily_balance_snapshot,
+    "closing_balance_calendar": calendar.closing_balance_calendar,
+    "overdraft_days_per_month": calendar.overdraft_days_per_month,
+    "negative_balance_episodes": calendar.negative_balance_episodes,
+    "dormant_customers": calendar.dormant_customers,
+    "customer_lifetime_stats": calendar.customer_lifetime_stats,
     "monthly_allocation_calendar": calendar.monthly_allocation_calendar,
     "growth_share_per_customer": calendar.growth_share_per_customer,
     "trailing_30day_avg_balance": calendar.trailing_30day_avg_balance,
     "closing_balance_percentiles": monthly.closing_balance_percentiles,
+    "approx_closing_balance_quantiles": monthly.approx_closing_balance_quantiles,
+    "approx_monthly_customers": monthly.approx_monthly_customers,
+    "top_depositors_per_month": monthly.top_depositors_per_month,
+    "activity_cohort_retention": monthly.activity_cohort_retention,
+    "month_over_month_deposits": monthly.month_over_month_deposits,
+    "month_end_restatements": statements.month_end_restatements,
+    "deposit_ageing": ageing.deposit_ageing,
+    "amount_outliers": quality.amount_outliers,
+    "heavy_customers": quality.heavy_customers,
     "late_arrival_report": quality.late_arrival_report,
     "ledger_summary_report": reports.ledger_summary_report,
 }
 
 
+# Reports over the clean ledger and the clean stays.
+ATTRIBUTION_REPORTS: dict[str, RegionReport] = {
+    "txn_region_attribution": regional.txn_region_attribution,
+    "regional_closing_balances": regional.regional_closing_balances,
+    "node_storage_peaks": storage.node_storage_peaks,
+}
+REPORTS_AT_ONCE = 4
+
+
 def ledger_report_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every assignment, ledger, allocation and interest report and write each to its own folder.
 
-    The clean ledger and stays are loaded once and every report reads those
-    written tables, so the raw extract is scanned once for the whole run.
+    A report is an analysis that only reads the clean tables; load jobs, streams and models are
+    none.  The clean ledger and stays are written once, and the customer-days and customer-months
+    that most reports rest on are kept while the run lasts: Spark puts them in wherever a report
+    derives them.  Several reports run at a time, since most leave a cluster idle.
     Returns one row per report: its name, folder and row count.
     """
     root = output_dir or dataset_path(spark, source_dir, "report_run")
@@ -251,15 +283,23 @@ def ledger_report_run(spark: SparkSession, source_dir: str, output_dir: str | No
     stays = stay_source.load_customer_nodes(spark, source_dir, f"{root}/_tables/stays",
                                             f"{root}/_tables/stays_quarantine")
     regions = read_regions(spark, source_dir)
-    results: list[tuple[str, DataFrame]] = []
-    results += [(name, report(stays)) for name, report in STAY_REPORTS.items()]
-    results += [(name, report(stays, regions)) for name, report in REGION_REPORTS.items()]
-    results += [(name, report(ledger)) for name, report in LEDGER_REPORTS.items()]
-    results.append(("regional_monthly_interest", regional.regional_monthly_interest(ledger, stays, regions)))
-    index = []
-    for name, df in results:
+    shared = [balances.customer_days(ledger).persist()]
+    shared.append(balances.customer_months(shared[0]).persist())
+    results = {name: report(stays) for name, report in STAY_REPORTS.items()}
+    results |= {name: report(stays, regions) for name, report in REGION_REPORTS.items()}
+    results |= {name: report(ledger) for name, report in LEDGER_REPORTS.items()}
+    results |= {name: report(ledger, stays) for name, report in ATTRIBUTION_REPORTS.items()}
+    results["regional_monthly_interest"] = regional.regional_monthly_interest(ledger, stays, regions)
+
+    def written(name: str) -> tuple[str, str, int]:
         path = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        index.append((name, path, spark.read.parquet(path).count()))
+        results[name].write.mode("overwrite").parquet(path)
+        return name, path, spark.read.parquet(path).count()
+
+    try:
+        with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+            index = list(pool.map(written, results))
+    finally:
+        for table in reversed(shared):
+            table.unpersist()
     return spark.createDataFrame(index, "report string, path string, row_count bigint")
-

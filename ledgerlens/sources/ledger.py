@@ -33,18 +33,24 @@ def is_valid() -> Column:
             & F.col("txn_amount").isNotNull() & (F.col("txn_amount") >= 0))
 
 
+def valid_deliveries(raw: DataFrame) -> DataFrame:
+    """Valid rows with ``txn_type`` lower-cased, repeated deliveries included.
+
+    Enough for what copies cannot change, such as a maximum or distinct values.
+    """
+    return raw.where(is_valid()).withColumn("txn_type", F.lower("txn_type")).select(*LEDGER_COLUMNS)
+
+
 def clean_ledger(raw: DataFrame) -> DataFrame:
     """Valid rows, one per ``txn_id``, with ``txn_type`` lower-cased.
 
     Copies of a ``txn_id`` are identical, so keeping any one is exact.  With
     ``txn_type`` among the keys, Spark deduplicates by hashing instead of
     sorting, and filters on the type reach the scan.  The ids spread a heavy
-    customer's rows evenly over all tasks.
+    customer's rows evenly over all tasks; as few rows are copies, they are
+    dealt out before any are dropped.
     """
-    return (raw.where(is_valid())
-            .withColumn("txn_type", F.lower("txn_type"))
-            .dropDuplicates(["txn_id", "txn_type"])
-            .select(*LEDGER_COLUMNS))
+    return valid_deliveries(raw).repartition("txn_id").dropDuplicates(["txn_id", "txn_type"])
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
@@ -59,6 +65,11 @@ def read_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_ledger(read_customer_transactions(spark, source_dir))
 
 
+def read_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The valid rows of a data folder as delivered, see :func:`valid_deliveries`."""
+    return valid_deliveries(read_customer_transactions(spark, source_dir))
+
+
 def write_clean_ledger(raw: DataFrame, ledger_path: str, quarantine_path: str) -> None:
     """Write the clean ledger and its quarantine.
 

@@ -20,14 +20,18 @@ def impossible_stay() -> Column:
     return F.col("end_date").isNotNull() & (F.col("end_date") < F.col("start_date"))
 
 
+def valid_stays(raw: DataFrame) -> DataFrame:
+    """Possible stays with their repeated rows, enough for distinct values."""
+    return raw.where(~impossible_stay()).select(*STAY_COLUMNS)
+
+
 def clean_stays(raw: DataFrame) -> DataFrame:
     """Distinct valid stays, hash-partitioned by customer.
 
     Partitioning by ``customer_id`` before dropping copies lets every
     per-customer window over the stays reuse this one exchange.
     """
-    valid = raw.where(~impossible_stay()).select(*STAY_COLUMNS)
-    return valid.repartition("customer_id").dropDuplicates()
+    return valid_stays(raw).repartition("customer_id").dropDuplicates()
 
 
 def quarantined_stays(raw: DataFrame) -> DataFrame:
@@ -41,6 +45,11 @@ def read_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_stays(read_customer_nodes(spark, source_dir))
 
 
+def read_delivered_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The valid stays of a data folder with their repeated rows, see :func:`valid_stays`."""
+    return valid_stays(read_customer_nodes(spark, source_dir))
+
+
 def load_customer_nodes(spark: SparkSession, source_dir: str, stays_path: str,
                         quarantine_path: str) -> DataFrame:
     """Load job: read, quarantine impossible stays, drop copies and write; returns the table."""

@@ -115,13 +115,11 @@ def test_allocation_report_is_written(spark, small_dir):
 
 def test_report_run_writes_every_report(spark, small_dir, scratch_dir):
     index = {r.report: r for r in loads.ledger_report_run(spark, small_dir, f"{scratch_dir}/run").collect()}
-    assert set(index) == {*loads.STAY_REPORTS, *loads.REGION_REPORTS, *loads.LEDGER_REPORTS,
+    assert set(index) == {*loads.STAY_REPORTS, *loads.REGION_REPORTS, *loads.LEDGER_REPORTS, *loads.ATTRIBUTION_REPORTS,
                           "regional_monthly_interest"}
-    for name in ("running_balance", "monthly_interest", "node_occupancy_daily", "region_lookup_check",
-                 "regional_monthly_interest", "current_assignment"):
-        written = spark.read.parquet(index[name].path)
-        assert index[name].row_count == written.count()
-        assert _rows(written) == _rows(getattr(jobs, name)(spark, small_dir)), name
-    assert index["ledger_summary_report"].row_count == 1
-    assert spark.read.parquet(index["region_assignment_report"].path).columns == \
-        ["region_name", "node_count", "customer_count", "median_days", "p80_days", "p95_days"]
+    for name, report in index.items():
+        written = spark.read.parquet(report.path)
+        assert report.row_count == written.count(), name
+        job = getattr(jobs, name, None) or getattr(loads, name)
+        if not name.startswith("approx"):
+            assert _rows(written) == _rows(job(spark, small_dir)), name
