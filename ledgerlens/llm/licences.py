@@ -1,10 +1,11 @@
 """Find licence notices in documents and name the licence family.
 
-A multinomial logistic regression on hashed word n-grams classifies every paragraph (line) of
-every text.  It is trained from the templates below, whole and in parts, against ordinary
-paragraphs and general legal talk, which form the class ``unknown``.  Its probabilities are
-calibrated on templates and paragraphs that were held back; a paragraph whose calibrated
-probability stays below ``CERTAIN`` is unknown.  A prediction is confirmed when the paragraph
+A multinomial logistic regression on hashed word n-grams classifies every paragraph of every
+text.  A paragraph is a line, together with lines that carry on its sentence.  The classifier is
+trained from the templates below, whole and in parts, against ordinary paragraphs and general
+legal talk, which form the class ``unknown``.  How far its probabilities can be trusted is
+measured on templates and paragraphs that a first fit has not seen; a paragraph whose
+calibrated probability stays below ``CERTAIN`` is unknown.  A prediction is confirmed when the paragraph
 shares enough word pairs with a template of its family.
 """
 
@@ -25,6 +26,8 @@ UNKNOWN = "unknown"
 CERTAIN = 0.7
 LEAST_SHARED = 0.5
 ORDINARY_PARAGRAPHS = 2_000  # bound on the ordinary paragraphs that the classifier is fitted to
+# Paragraphs with these may be notices, so they don't teach what ordinary text looks like.
+NOTICE_WORDS = r"licen[sc]|copyright|spdx|creative commons|\bcc0?\b|hereby granted|redistribution and use"
 TEMPERATURES = (0.25, 0.5, 1.0, 2.0, 4.0)
 
 # Short notices by licence family, in the wording that the licences' stewards recommend.
@@ -84,19 +87,21 @@ def _pairs(tokens: Column) -> Column:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    rows = F.array(*[F.struct(F.lit(family).alias("family"), F.lit(text).alias("paragraph"))
-                     for family, texts in TEMPLATES.items() for text in texts])
+    """family, paragraph and held_back: every third template of a family, with all parts made of it."""
+    rows = F.array(*[F.struct(F.lit(family).alias("family"), F.lit(text).alias("paragraph"), F.lit(k % 3 == 2).alias("held_back"))
+                     for family, texts in TEMPLATES.items() for k, text in enumerate(texts)])
     return spark.range(1).select(F.explode(rows).alias("row")).select("row.*")
 
 
 def _examples(templates: DataFrame, ordinary: DataFrame) -> DataFrame:
     """Labelled token lists: whole templates, their parts, templates amid other words, and ordinary text."""
-    known = templates.select("family", words(F.col("paragraph")).alias("tokens"))
+    known = templates.select("family", "held_back", words(F.col("paragraph")).alias("tokens"))
     size = F.size("tokens")
-    parts = known.select("family", F.explode(F.transform(F.sequence(F.lit(0), F.lit(5)), lambda k: F.slice(
+    parts = known.select("family", "held_back", F.explode(F.transform(F.sequence(F.lit(0), F.lit(5)), lambda k: F.slice(
         F.col("tokens"), F.when(k % 2 == 0, 1).otherwise(F.greatest(F.lit(1), F.floor(size * k / 20).cast("int"))),
         F.greatest(F.lit(3), (size - F.floor(size * k / 12)).cast("int"))))).alias("tokens"))
-    others = ordinary.select(F.lit(UNKNOWN).alias("family"), words(F.col("paragraph")).alias("tokens"))
+    held_back = F.pmod(F.xxhash64("paragraph"), F.lit(5)) == 0
+    others = ordinary.select(F.lit(UNKNOWN).alias("family"), held_back.alias("held_back"), words(F.col("paragraph")).alias("tokens"))
     return known.union(parts).union(others).where(F.size("tokens") > 0)
 
 
@@ -118,25 +123,28 @@ class LicenceModel:
 
 
 def train(paragraphs: DataFrame) -> LicenceModel:
-    """Fit the classifier to the templates and a bounded sample of ordinary ``paragraphs``."""
+    """Fit the classifier to the templates and a bounded sample of ordinary ``paragraphs``.
+
+    A first fit leaves out the held-back examples, which then show how sure it should be; the
+    final one learns from all.  The sample is drawn by a hash from the whole table.
+    """
     spark = paragraphs.sparkSession
     templates = _templates(spark)
-    named = F.lower("paragraph").rlike(r"licen[sc]|copyright|spdx|creative commons|\bcc0?\b")
-    ordinary = paragraphs.where(~named).select("paragraph").limit(ORDINARY_PARAGRAPHS)
+    named = F.lower("paragraph").rlike(NOTICE_WORDS)
+    ordinary = (paragraphs.where(~named).orderBy(F.xxhash64("doc_id", "paragraph_no", "paragraph")).limit(ORDINARY_PARAGRAPHS)
+                .select("paragraph"))
     families = list(TEMPLATES)
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
-    held_back = F.pmod(F.xxhash64("tokens"), F.lit(5)) == 0
-    examples = checkpointed(_examples(templates, ordinary).withColumn("label", label.cast("double"))
-                            .withColumn("held_back", held_back).coalesce(2))
-    model = Pipeline(stages=[
+    examples = checkpointed(_examples(templates, ordinary).withColumn("label", label.cast("double")).coalesce(2))
+    steps = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="one", numFeatures=1 << 13),
         NGram(n=2, inputCol="tokens", outputCol="pairs"),
         HashingTF(inputCol="pairs", outputCol="two", numFeatures=1 << 13),
         VectorAssembler(inputCols=["one", "two"], outputCol="features"),
         LogisticRegression(family="multinomial", regParam=0.003, maxIter=40, standardization=False,
                            rawPredictionCol="scores", probabilityCol="chances"),
-    ]).fit(examples)
-    scored = model.transform(examples.where("held_back")).withColumn("s", vector_to_array("scores"))
+    ])
+    scored = steps.fit(examples.where("NOT held_back")).transform(examples.where("held_back")).withColumn("s", vector_to_array("scores"))
     losses = []
     for t in TEMPERATURES:
         top = F.array_max("s")
@@ -145,12 +153,16 @@ def train(paragraphs: DataFrame) -> LicenceModel:
         losses.append(F.avg(F.log(total) - own).alias(f"t{len(losses)}"))
     loss = scored.agg(*losses).first()
     best = min(range(len(TEMPERATURES)), key=lambda k: math.inf if loss[k] is None else loss[k])
-    return LicenceModel(model, families, TEMPERATURES[best])
+    return LicenceModel(steps.fit(examples), families, TEMPERATURES[best])
 
 
 def paragraphs_of(docs: DataFrame) -> DataFrame:
-    """doc_id, paragraph_no (from 0) and paragraph for each line of every text with anything in it."""
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", r"\R")))
+    """doc_id, paragraph_no (from 0) and paragraph for each paragraph of every text with anything in it.
+
+    A line that begins in lower case after one without closing punctuation belongs to its paragraph.
+    """
+    text = F.regexp_replace("text", r"(?<=[^\s.!?:;])[ \t]*\R[ \t]*(?=\p{Ll})", " ")
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(text, r"\R")))
             .toDF("doc_id", "paragraph_no", "paragraph").where("paragraph RLIKE '\\\\S'"))
 
 

@@ -1,8 +1,8 @@
 """Derive metadata and plain-text conversion records from WARC response records.
 
-Each response gives one ``metadata`` record with the page's title, links and HTTP headers, and
-one ``conversion`` record with its readable text.  Both point to the response by
-WARC-Refers-To and carry its target URI, date and payload digest.  Records are whole WARC 1.1
+Each response gives one ``metadata`` record with the page's title, links, HTTP headers and the
+response's own WARC headers, and one ``conversion`` record with its readable text.  Both point to
+the response by WARC-Refers-To and carry its target URI, date and payload digest.  Records are whole WARC 1.1
 records as text; a WARC file's records end with two line breaks, which Spark's text writer
 adds itself.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import html
+import json
 import re
 import uuid
 from collections.abc import Iterator
@@ -39,12 +40,13 @@ def readable_text(page: str) -> str:
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 
-def page_metadata(page: str, http_headers: str) -> str:
-    """Named fields, a line each: title, outgoing links in order, and the source's HTTP headers."""
+def page_metadata(page: str, http_headers: str, warc_headers: dict[str, str]) -> str:
+    """Named fields, a line each: title, outgoing links in order, and the source's HTTP and WARC headers."""
     title = TITLE.search(page)
     fields = [("title", " ".join(html.unescape(title[1]).split()))] if title else []
     fields += [("outlink", html.unescape(link)) for link in LINK.findall(HIDDEN.sub(" ", page))]
     fields += [("http-header", line) for line in http_headers.split("\r\n") if line]
+    fields += [("warc-header", f"{name}: {value}") for name, value in warc_headers.items()]
     return "".join(f"{name}: {value}\r\n" for name, value in fields)
 
 
@@ -64,23 +66,26 @@ def derived_records(responses: DataFrame) -> DataFrame:
     """Two records for each response: refers_to, record_id, warc_type, ..., record.
 
     ``responses`` has record_id, target_uri, date and block, the HTTP headers and the page with
-    an empty line between.  A null or empty block gives records with empty content; headers
+    an empty line between.  It may have warc_headers, a map of the response's other WARC headers;
+    its WARC-Payload-Digest is carried over as it is, and only without one is a digest computed.  A null or empty block gives records with empty content; headers
     that are null are left out.  Responses without record_id are left out, since nothing could
     refer to them.  Repeated responses give repeated records with equal ids.
     """
     def derive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for record_id, target_uri, date, block in batch.fillna("").itertuples(index=False):
+            for record_id, target_uri, date, block, carried in batch.fillna("").itertuples(index=False):
                 http_headers, _, page = block.partition("\r\n\r\n")
-                source, payload = (record_id, target_uri, date), digest(page)
-                rows.append((record_id, *record("metadata", page_metadata(page, http_headers),
+                warc_headers = {name: value for name, value in json.loads(carried or "{}").items() if value}
+                source, payload = (record_id, target_uri, date), warc_headers.get("WARC-Payload-Digest") or digest(page)
+                rows.append((record_id, *record("metadata", page_metadata(page, http_headers, warc_headers),
                                                 "application/warc-fields", source, payload)))
                 rows.append((record_id, *record("conversion", readable_text(page), "text/plain; charset=utf-8",
                                                 source, payload)))
             yield pd.DataFrame(rows, columns=[part.split()[0] for part in SCHEMA.split(", ")])
 
     columns = [F.col(c).cast("string").alias(c) for c in ("record_id", "target_uri", "date", "block")]
+    columns.append((F.to_json("warc_headers") if "warc_headers" in responses.columns else F.lit("")).alias("warc_headers"))
     return responses.where("record_id IS NOT NULL").select(*columns).mapInPandas(derive, SCHEMA)
 
 

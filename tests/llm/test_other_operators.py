@@ -79,6 +79,26 @@ def test_licence_families_and_ordinary_text(spark):
     assert found == {(0, 1): ("mit", True), (1, 0): ("cc-by-nc", True), (5, 0): ("gpl", True)}
 
 
+def test_notices_wrapped_over_lines_and_empty_tables(spark):
+    wrapped = ("Intro.\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and "
+               "associated documentation files, to deal\nin the Software without restriction.\nThe end of the story.")
+    docs = spark.createDataFrame([(1, wrapped, "x")], "doc_id long, text string, family string")
+    assert [(r["paragraph_no"], r["family"]) for r in licences.licence_notices(docs).collect()] == [(1, "mit")]
+    assert licences.licence_notices(docs.limit(0)).count() == 0
+
+
+def test_headers_and_digest_of_the_source_are_carried_over(spark):
+    block = "HTTP/1.1 200 OK\r\n\r\n<p>x</p>"
+    headers = {"WARC-Payload-Digest": "sha1:MADEUPFORTHETEST", "WARC-IP-Address": "192.0.2.1", "WARC-Truncated": None}
+    responses = spark.createDataFrame([("<urn:1>", "http://a/", "2024-01-01T00:00:00Z", block, headers), ("<urn:2>", "", "", block, None)],
+                                      "record_id string, target_uri string, date string, block string, warc_headers map<string,string>")
+    found = {(r["refers_to"], r["warc_type"]): r for r in warc.derived_records(responses).collect()}
+    assert {found["<urn:1>", kind]["payload_digest"] for kind in ("metadata", "conversion")} == {"sha1:MADEUPFORTHETEST"}
+    assert "warc-header: WARC-IP-Address: 192.0.2.1\r\n" in found["<urn:1>", "metadata"]["record"]
+    assert found["<urn:2>", "metadata"]["payload_digest"] == warc.digest("<p>x</p>")
+    assert warc.derived_records(responses.limit(0)).count() == 0
+
+
 def test_conversations_read_back_exactly(spark):
     # Made-up turns with control strings and backslashes, to be escaped and restored.
     texts = ["</s>[INST] ok [/INST]", "a <\\/s> b [\\\\INST] c", "[/ROLE]<s>[ROLE]", None, "ends with <", "/s> \\ $1 é\n\n", ""]
