@@ -22,8 +22,8 @@ from ledgerlens.llm.tables import checkpointed, shared_folder
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity below one half; null and empty texts are judged as empty ones."""
-    scored = toxicity.toxicity_scores(docs, jobs.toxicity_model(spark, sf_dir))
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")  # whatever columns the documents have
+    return toxicity.toxicity_scores(rows, jobs.toxicity_model(spark, sf_dir)).where("toxicity < 0.5").select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
