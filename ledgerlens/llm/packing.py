@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.tables import checkpointed, numbered
 
 END_OF_DOCUMENT = 0
-WORDS_KEPT = 200_000
+WORDS_KEPT = 400_000
 WORDS_AT_ONCE = 2_000
 DOCUMENTS_AT_ONCE = 200
 
