@@ -5,7 +5,8 @@ text.  A paragraph is a line, together with lines that carry on its sentence.  T
 trained from the templates below, whole and in parts, against ordinary paragraphs and general
 legal talk, which form the class ``unknown``.  How far its probabilities can be trusted is
 measured on templates and paragraphs that a first fit has not seen; a paragraph whose
-calibrated probability stays below ``CERTAIN`` is unknown.  A prediction is confirmed when the paragraph
+calibrated probability stays below ``CERTAIN`` is unknown, unless it holds a template of the
+predicted family nearly whole.  A prediction is confirmed when the paragraph
 shares enough word pairs with a template of its family.
 """
 
@@ -25,6 +26,7 @@ from ledgerlens.llm.tables import checkpointed
 UNKNOWN = "unknown"
 CERTAIN = 0.7
 LEAST_SHARED = 0.5
+NEARLY_WHOLE = 0.8  # share of a template's word pairs
 ORDINARY_PARAGRAPHS = 2_000  # bound on the ordinary paragraphs that the classifier is fitted to
 # Paragraphs with these may be notices, so they don't teach what ordinary text looks like.
 NOTICE_WORDS = r"licen[sc]|copyright|spdx|creative commons|\bcc0?\b|hereby granted|redistribution and use"
@@ -137,9 +139,9 @@ def train(paragraphs: DataFrame) -> LicenceModel:
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     examples = checkpointed(_examples(templates, ordinary).withColumn("label", label.cast("double")).coalesce(2))
     steps = Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="one", numFeatures=1 << 13),
+        HashingTF(inputCol="tokens", outputCol="one", numFeatures=1 << 13, binary=True),
         NGram(n=2, inputCol="tokens", outputCol="pairs"),
-        HashingTF(inputCol="pairs", outputCol="two", numFeatures=1 << 13),
+        HashingTF(inputCol="pairs", outputCol="two", numFeatures=1 << 13, binary=True),
         VectorAssembler(inputCols=["one", "two"], outputCol="features"),
         LogisticRegression(family="multinomial", regParam=0.003, maxIter=40, standardization=False,
                            rawPredictionCol="scores", probabilityCol="chances"),
@@ -175,11 +177,14 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     paragraphs = paragraphs_of(docs)
     model = train(paragraphs)
     found = (model.predicted(paragraphs.withColumn("tokens", words(F.col("paragraph"))))
-             .where((F.col("family") != UNKNOWN) & (F.col("probability") >= CERTAIN)))
+             .where(F.col("family") != UNKNOWN))
     pairs = _pairs(F.col("tokens"))
     templates = F.create_map(*[x for family, texts in TEMPLATES.items() for x in (
         F.lit(family), F.array(*[_pairs(words(F.lit(text))) for text in texts]))])
     shares = F.transform(templates[F.col("family")], lambda t: F.size(F.array_intersect(t, pairs))
                          / F.greatest(F.lit(1), F.least(F.size(t), F.size(pairs))))
+    held = F.array_max(F.transform(templates[F.col("family")], lambda t: F.size(F.array_intersect(t, pairs))
+                                   / F.greatest(F.lit(1), F.size(t))))
+    found = found.where((F.col("probability") >= CERTAIN) | (held >= NEARLY_WHOLE))
     return (found.withColumn("shared", F.array_max(shares)).withColumn("confirmed", F.col("shared") >= LEAST_SHARED)
             .select("doc_id", "paragraph_no", "family", "probability", "shared", "confirmed"))
