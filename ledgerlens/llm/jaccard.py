@@ -16,8 +16,8 @@ in which the sets differ.  What passes is verified on the full sets.
 
 Equal sets are joined once and for all by their fingerprint.  Where many sets meet under one
 key, each is first compared with one central set only; what this leaves in different
-components is then compared in full.  So a group of near copies costs about as many
-comparisons as it has members, and no link between components is lost.
+components is then compared in full, in blocks that different tasks take.  So a group of near
+copies costs about as many comparisons as it has members, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
@@ -38,6 +38,8 @@ from ledgerlens.llm.tables import checkpointed, shuffle_partitions
 PERCENT = 80
 FREQUENT = 24  # texts that hold a shingle from which on it may count as frequent
 CROWD = 8  # sets under one key from which on a central set is compared first
+BLOCK = 4096  # sets under one key that one task compares with as many others
+PAIRS_AT_ONCE = 100_000
 TOKENS_COUNTED_AT_ONCE = 4_000_000
 _SUMMARIES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
                         ("shingle", pa.int64()), ("copies", pa.int64()), ("sketch", pa.binary())])
@@ -260,24 +262,64 @@ def _folded(sketch: bytes, width: int) -> np.ndarray:
     return np.bitwise_xor.reduce(bits.reshape(-1, width), axis=0)
 
 
+def _blocks(crowds: DataFrame) -> DataFrame:
+    """Deal (key, set_id, component) over units, in which sets of different components meet.
+
+    Under each key, all sets outside its largest component have to meet all others.  These
+    ``ask`` in rows and all ``answer`` in columns of a grid whose cells hold about ``BLOCK`` sets
+    of either kind, so one key is compared by as many tasks as it takes.
+    """
+    key = (crowds.groupBy("key", "component").agg(F.count("*").alias("n"))
+           .groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"))
+           .where("n > largest.n")
+           .select("key", F.col("largest.component").alias("main"), F.ceil(F.col("n") / BLOCK).alias("columns"),
+                   F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("rows")))
+    placed = (crowds.join(key, "key").withColumn("main", F.col("component") == F.col("main"))
+              .withColumn("row", F.pmod(F.xxhash64("set_id", F.lit(1)), "rows"))
+              .withColumn("column", F.pmod(F.xxhash64("set_id", F.lit(2)), "columns")))
+
+    def cell(row: Column, column: Column, asks: Column, answers: Column) -> Column:
+        return F.struct(F.xxhash64("key", row, column).alias("unit"), asks.alias("asks"), answers.alias("answers"))
+
+    answering = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda row: cell(
+        row, F.col("column"), ~F.col("main") & (row == F.col("row")), F.lit(True)))
+    elsewhere = F.filter(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1),
+                         lambda column: ~F.col("main") & (column != F.col("column")))
+    asking = F.transform(elsewhere, lambda column: cell(F.col("row"), column, F.lit(True), F.lit(False)))
+    return placed.select("set_id", "component", "main", F.inline(F.concat(answering, asking)))
+
+
 def _left_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs under crowded keys that may link and are still in different components."""
+    """Pairs of sets that meet in a unit, may link and are still in different components."""
     for rows in _runs(batches):
-        rows = _distinct(rows)
         starts = np.flatnonzero(np.r_[True, rows["key"][1:] != rows["key"][:-1]])
         for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(rows["key"])]):
-            part, size, ids, sketches = (rows[n][start:stop] for n in ("component", "size", "set_id", "sketch"))
-            _, of, sizes = np.unique(part, return_inverse=True, return_counts=True)
-            if len(sizes) == 1:
-                continue
-            width = min(map(len, sketches))
-            narrow = np.stack([_folded(x, width) for x in sketches])
-            largest = of == np.argmax(sizes)
-            for one in np.flatnonzero(~largest):
-                others = np.flatnonzero((largest | (of > of[one])) & _alike(size, size[one]))
-                others = others[_may_link(size[one], narrow[one], size[others], narrow[others])]
-                if len(others):
-                    yield _pairs(np.full(len(others), ids[one]), ids[others], np.zeros(len(others), dtype=np.int64))
+            order = start + np.argsort(rows["size"][start:stop], kind="stable")
+            yield from _compared({n: c[order] for n, c in rows.items()})
+
+
+def _compared(unit: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The pairs of one unit, whose sets come by size."""
+    part, size, ids, main, answers, sketches = (unit[n] for n in ("component", "size", "set_id", "main", "answers", "sketch"))
+    first = np.searchsorted(size, (size * PERCENT + 99) // 100)
+    end = np.searchsorted(size, size * 100 // PERCENT, side="right")
+    widths = np.array([len(x) for x in sketches])  # larger sets have wider sketches
+    for width in np.unique(widths[unit["asks"]]).tolist():
+        asking = np.flatnonzero(unit["asks"] & (widths == width))
+        low, high = first[asking[0]], end[asking[-1]]
+        narrow = np.stack([_folded(x, widths[low]) for x in sketches[low:high]]).view(np.uint64)
+        a, b, held = [], [], 0
+        for one in asking.tolist():
+            near = slice(first[one], end[one])
+            others = first[one] + np.flatnonzero(answers[near] & (part[near] != part[one]) & (main[near] | (part[near] > part[one])))
+            others = others[_may_link(size[one], narrow[one - low], size[others], narrow[others - low])]
+            a.append(np.full(len(others), ids[one]))
+            b.append(ids[others])
+            held += len(others)
+            if held > PAIRS_AT_ONCE or one == asking[-1]:
+                a, b = np.concatenate(a), np.concatenate(b)
+                yield _pairs(a, b, np.zeros(len(a), dtype=np.int64))
+                a, b, held = [], [], 0
 
 
 def _filter_of(sets: DataFrame) -> np.ndarray:
@@ -379,10 +421,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     crowds = (meetings.where("b IS NULL").select(F.col("a").alias("set_id"), "key")
               .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
-    mixed_keys = crowds.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = checkpointed(crowds.join(mixed_keys.select("key"), "key", "left_semi")
-                         .join(sets.select("set_id", "size", "sketch"), "set_id")
-                         .select("key", "set_id", "size", "sketch", "component")
+    apart = checkpointed(_blocks(crowds).join(sets.select("set_id", "size", "sketch"), "set_id")
+                         .select(F.col("unit").alias("key"), "set_id", "size", "sketch", "component", "main", "asks", "answers")
                          .repartition(parts, "key").sortWithinPartitions("key")
                          .mapInArrow(_left_apart, _ddl(_MEETINGS)).select("a", "b").distinct()
                          .join(pairs, ["a", "b"], "left_anti"))
