@@ -27,6 +27,7 @@ KINDS = (*PATTERNS, "random")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")  # may be a secret, so it doesn't teach what is ordinary
 THRESHOLD = 1.0
+ANY_CHARACTER = 0.05  # share of ordinary transitions that may lead anywhere
 SYMBOLS = string.ascii_letters + string.digits + "+/_=-."
 _N = len(SYMBOLS) + 1  # 0 stands for any other character
 _CODES = np.zeros(256, dtype=np.int64)
@@ -68,7 +69,9 @@ def train(docs: DataFrame) -> np.ndarray:
 
     Counts cover all texts; the driver receives one number per transition and label.  Rare
     transitions lean on the frequency of the second character in ordinary text, and on equal
-    frequencies in random strings, so that a corpus without secrets gives models, too.
+    frequencies in random strings, so that a corpus without secrets gives models, too.  In
+    ordinary text any character may follow now and then, so that an identifier isn't taken for
+    random because of a few transitions that the corpus lacks, such as those around underscores.
     """
     counts = np.zeros((2, _N * _N))
     found = docs.select("text").mapInPandas(_count, "secret int, pair int, n long")
@@ -80,7 +83,8 @@ def train(docs: DataFrame) -> np.ndarray:
     prior = np.stack([np.broadcast_to(10 * single / single.sum(), counts[0].shape),
                       np.broadcast_to(weight / len(single), counts[1].shape)])
     chances = (counts + prior) / (counts + prior).sum(axis=2, keepdims=True)
-    return np.log(chances[1]) - np.log(chances[0])
+    ordinary = (1 - ANY_CHARACTER) * chances[0] + ANY_CHARACTER / len(single)
+    return np.log(chances[1]) - np.log(ordinary)
 
 
 def likely_random(token: str, ratios: np.ndarray) -> bool:
