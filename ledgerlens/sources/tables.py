@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerlens.sources import schemas
 
@@ -18,7 +19,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(source_dir, name))
 
 
-def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A table that jobs write, or an empty one before the first write.
 
     Only a missing folder counts as "nothing written yet"; any other trouble is an error.
