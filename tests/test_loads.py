@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import balances
 from ledgerlens.plans import jobs, loads
 from ledgerlens.session import dataset_path
+from ledgerlens.sources import ledger as ledger_source
 from ledgerlens.sources import incremental
 from ledgerlens.sources.ledger import clean_ledger, quarantined_rows
 from ledgerlens.sources.tables import read_customer_transactions
@@ -123,3 +124,13 @@ def test_report_run_writes_every_report(spark, small_dir, scratch_dir):
         job = getattr(jobs, name, None) or getattr(loads, name)
         if not name.startswith("approx"):
             assert _rows(written) == _rows(job(spark, small_dir)), name
+
+
+def test_tasks_that_find_copies_stay_small_in_a_large_ledger(spark, monkeypatch):
+    ids = spark.range(40_000).select(
+        F.col("id").alias("txn_id"), F.lit(1).cast("long").alias("customer_id"), F.lit("2020-01-01").cast("date").alias("txn_date"),
+        F.lit("deposit").alias("txn_type"), F.lit(1).cast("long").alias("txn_amount"), F.lit("2020-01-02").cast("timestamp").alias("loaded_at"))
+    monkeypatch.setattr(ledger_source, "ROWS_PER_TASK", 500)
+    ledger = ledger_source.clean_ledger(ids.unionByName(ids))
+    per_task = ledger.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert per_task[0] < 1000 and per_task[1] == 40_000
