@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.balances import customer_days, customer_months
+from ledgerlens.session import ensure_checkpoint_dir, shared_dir
 
 SEGMENTS = 4
 FEATURES = ["balance", "turnover", "activity", "overdrawn"]
@@ -66,7 +67,8 @@ def stability(customers: DataFrame, segments: int = SEGMENTS) -> float:
 
 def customer_segments(ledger: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """customer_id, segment (from 0) and the behaviour that it rests on; no rows without customers."""
-    customers = behaviour(ledger)
+    ensure_checkpoint_dir(ledger.sparkSession, shared_dir(ledger.sparkSession))
+    customers = behaviour(ledger).checkpoint()  # training reads them again and again
     if customers.isEmpty():
         return customers.select("customer_id", F.lit(0).alias("segment"), *FEATURES)
     return assign(train(customers, segments), customers)

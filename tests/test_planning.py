@@ -131,4 +131,5 @@ def test_segments_are_stable_under_resampling(spark, medium_dir):
     found = segments.customer_segments(ledger)
     assert {r[0] for r in found.select("segment").distinct().collect()} == set(range(segments.SEGMENTS))
     assert found.count() == customers.count()
+    assert not found.inputFiles()  # the ledger is not read again for the result
     assert segments.customer_segments(ledger.limit(0)).count() == 0
