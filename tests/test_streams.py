@@ -13,6 +13,7 @@ from ledgerlens.sources.incremental import DAY_US, default_cutoffs
 from ledgerlens.sources.ledger import clean_ledger, quarantined_rows
 from ledgerlens.sources.schemas import CUSTOMER_TRANSACTIONS
 from ledgerlens.sources.tables import read_customer_transactions
+from ledgerlens.streaming import ledger_streams as ls
 from tests.compare import normalized
 from tests.conftest import data_root
 
@@ -138,3 +139,11 @@ def test_overdraft_alerts_are_the_same_for_any_batches(spark, scratch_dir):
             alerts = streams.stream_overdraft_alerts(spark, arrivals, root, files_per_batch)
         found = [tuple(row) for row in alerts.collect()]
         assert len(found) == len(expected) and set(found) == expected
+
+
+def test_stream_state_is_kept_on_disk_whatever_the_session_says(spark, scratch_dir):
+    caller = spark.newSession()
+    name = "spark.sql.streaming.stateStore.providerClass"
+    caller.conf.set(name, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    _deliver(spark, scratch_dir, _deposit(1, dt.date(2020, 3, 1)))
+    assert "RocksDB" in ls.read_ledger_stream(caller, scratch_dir).sparkSession.conf.get(name)
