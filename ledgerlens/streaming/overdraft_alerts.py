@@ -4,67 +4,69 @@ The state is one number per customer, the balance of all rows that have arrived.
 are taken in the order of their arrival, so the alerts are the same however arrivals are cut into
 batches, as long as no batch holds rows that arrived before those of an earlier one.  An alert is
 written once and never withdrawn.
+
+A batch is first added up per customer and arrival day, which gives the balance that each day
+starts with; only the rows of one day are then put in order together.  So a very busy customer's
+rows are spread over as many tasks as there are days, however long a history is waiting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions import signed_amount
-from ledgerlens.session import RECOMMENDED_CONF
-from ledgerlens.sources.ledger import is_valid
-from ledgerlens.streaming.ledger_streams import deduplicated, read_ledger_stream, start_query
+from ledgerlens.operators.quality import utc_date
+from ledgerlens.streaming.ledger_streams import read_ledger_stream, start_query
+from ledgerlens.streaming.log import KeyedLog
 
 ALERTS = "txn_id bigint, customer_id bigint, txn_date date, loaded_at timestamp, balance bigint"
-_FOUND = "txn_id bigint, customer_id bigint, day int, arrived bigint, balance bigint"  # no time zones on the way
-
-
-class FallsBelowZero(StatefulProcessor):
-    """Keeps a customer's known balance and reports the rows that take it below zero."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.balance = handle.getValueState("balance", "balance bigint")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(list(rows)).sort_values(["arrived", "txn_id"])
-        known = self.balance.get()
-        before = known[0] if known else 0
-        balances = before + arrived["amount"].to_numpy().cumsum()
-        fell = (balances < 0) & (np.r_[before, balances[:-1]] >= 0)
-        self.balance.update((int(balances[-1]),))
-        yield arrived[["txn_id", "customer_id", "day", "arrived"]].assign(balance=balances)[fell]
-
-    def close(self) -> None:
-        pass
-
-
-def start_overdraft_alerts(spark: SparkSession, arrivals_dir: str, alerts_path: str, checkpoint: str,
-                           available_now: bool = True, max_files_per_trigger: int | None = None,
-                           dedup_delay: str | None = None) -> StreamingQuery:
-    """Stream arrivals into the table of alerts.
-
-    The rows that one customer has in a batch are held together, so where a long history is
-    waiting, ``max_files_per_trigger`` bounds them.
-    """
-    session = spark.newSession()  # the state needs a store that the caller's session may not have set
-    for name, value in RECOMMENDED_CONF.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    valid = read_ledger_stream(session, arrivals_dir, max_files_per_trigger).where(is_valid()).withColumn("txn_type", F.lower("txn_type"))
-    rows = deduplicated(valid, dedup_delay).select(
-        "txn_id", "customer_id", F.unix_date("txn_date").alias("day"), F.unix_micros("loaded_at").alias("arrived"),
+CUSTOMER_DAY = ["customer_id", "arrival_date"]
+
+
+def alerts_log(path: str) -> KeyedLog:
+    return KeyedLog(path, ["txn_id"], ALERTS, snapshot_every=0)
+
+
+def known_balances_log(path: str) -> KeyedLog:
+    return KeyedLog(path, ["customer_id"], "customer_id bigint, balance bigint")
+
+
+def arrival_days(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Per customer and arrival day, the balance known before and after it; ``known`` is the one before all ``rows``."""
+    days = rows.groupBy(*CUSTOMER_DAY).agg(F.sum("amount").alias("net"))
+    so_far = Window.partitionBy("customer_id").orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = F.coalesce("balance", F.lit(0)) + F.sum("net").over(so_far)
+    return (days.join(known, "customer_id", "left").withColumn("after", after)
+            .select(*CUSTOMER_DAY, (F.col("after") - F.col("net")).alias("before"), "after"))
+
+
+def falls_below_zero(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows that take their customer's known balance from zero or more to below zero."""
+    in_order = (Window.partitionBy(*CUSTOMER_DAY).orderBy("loaded_at", "txn_id")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    balances = rows.join(days, CUSTOMER_DAY).withColumn("balance", F.col("before") + F.sum("amount").over(in_order))
+    return (balances.where((F.col("balance") < 0) & (F.col("balance") - F.col("amount") >= 0))
+            .select("txn_id", "customer_id", "txn_date", "loaded_at", "balance"))
+
+
+def start_overdraft_alerts(spark: SparkSession, ledger_path: str, alerts_path: str, balances_path: str,
+                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Stream the clean ledger into the table of alerts."""
+    found, known = alerts_log(alerts_path), known_balances_log(balances_path)
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        session = rows.sparkSession
+        days = arrival_days(rows, known.current(session, batch_id - 1))
+        found.write(falls_below_zero(rows, days), batch_id)
+        known.write(days.groupBy("customer_id").agg(F.max_by("after", "arrival_date").alias("balance")), batch_id)
+
+    rows = read_ledger_stream(spark, ledger_path).select(
+        "txn_id", "customer_id", "txn_date", "loaded_at", utc_date("loaded_at").alias("arrival_date"),
         signed_amount().alias("amount"))
-    found = rows.groupBy("customer_id").transformWithStateInPandas(FallsBelowZero(), _FOUND, "Append", "None")
-    alerts = found.select("txn_id", "customer_id", F.date_from_unix_date("day").alias("txn_date"),
-                          F.timestamp_micros("arrived").alias("loaded_at"), "balance")
-    return start_query(alerts, checkpoint, available_now, path=alerts_path)
+    return start_query(rows, checkpoint, available_now, batch_writer=store)
 
 
 def alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    return spark.read.schema(ALERTS).parquet(alerts_path)
+    return alerts_log(alerts_path).current(spark)

@@ -14,6 +14,7 @@ from ledgerlens.sources.ledger import clean_ledger, quarantined_rows
 from ledgerlens.sources.schemas import CUSTOMER_TRANSACTIONS
 from ledgerlens.sources.tables import read_customer_transactions
 from ledgerlens.streaming import ledger_streams as ls
+from ledgerlens.streaming import overdraft_alerts
 from tests.compare import normalized
 from tests.conftest import data_root
 
@@ -147,3 +148,15 @@ def test_stream_state_is_kept_on_disk_whatever_the_session_says(spark, scratch_d
     caller.conf.set(name, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
     _deliver(spark, scratch_dir, _deposit(1, dt.date(2020, 3, 1)))
     assert "RocksDB" in ls.read_ledger_stream(caller, scratch_dir).sparkSession.conf.get(name)
+
+
+def test_a_busy_customers_alerts_are_found_day_by_day(spark):
+    at = [dt.datetime(2020, 3, day, hour, tzinfo=dt.timezone.utc) for day, hour in ((1, 1), (1, 2), (2, 1), (2, 2))]
+    rows = spark.createDataFrame(
+        [(i, 7, at[i].date(), at[i], at[i].date(), amount) for i, amount in enumerate((-5, 3, 3, -2))],
+        "txn_id long, customer_id long, txn_date date, loaded_at timestamp, arrival_date date, amount long")
+    known = spark.createDataFrame([(7, 1)], "customer_id long, balance long")
+    days = overdraft_alerts.arrival_days(rows, known)
+    assert _rows(days.select("before", "after")) == _rows(spark.createDataFrame([(1, -1), (-1, 0)], "a long, b long"))
+    found = overdraft_alerts.falls_below_zero(rows, days).select("txn_id", "balance").collect()
+    assert [tuple(r) for r in found] == [(0, -4)]
